@@ -97,7 +97,9 @@ def lga_census_profile(codes: DataFrame, counts: DataFrame, medians: DataFrame)
         "median_total_household_income_weekly",
     )
     keyed = codes.select("lga_code", "lga_name", census_key(F.col("lga_code")).alias("census_key"))
-    return lookup_join(lookup_join(keyed, g01, "census_key"), g02, "census_key")
+    out = lookup_join(lookup_join(keyed, g01, "census_key"), g02, "census_key")
+    return out.select("lga_code", "lga_name", "census_key", *[c for c in out.columns if c not in
+                                                               ("lga_code", "lga_name", "census_key")])
 
 
 def census_lga_coverage(raw_codes: DataFrame, raw_g01: DataFrame, raw_g02: DataFrame) -> DataFrame:

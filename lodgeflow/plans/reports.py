@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from lodgeflow.functions import month_label, month_start, pct_change, safe_ratio
 from lodgeflow.plans.marts import WINDOW_NIGHTS, stays
 
-ACTIVE = F.col("has_availability") == F.lit(True)
+
+
+def _active():
+    """Rows whose point-in-time availability flag is true."""
+    return F.col("has_availability") == F.lit(True)
 
 
 def city_month_summary(rows: DataFrame) -> DataFrame:
     """Whole-city totals per month (rows carry the point-in-time availability flag)."""
-    active_price = F.when(ACTIVE, F.col("price"))
+    active_price = F.when(_active(), F.col("price"))
     return rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("listing_id").alias("listings"),
-        F.count(F.when(ACTIVE, F.lit(1))).alias("active_rows"),
+        F.count(F.when(_active(), F.lit(1))).alias("active_rows"),
         F.countDistinct("host_id").alias("hosts"),
-        F.coalesce(F.sum(F.when(ACTIVE, stays())), F.lit(0)).cast("double").alias("total_stays"),
-        F.coalesce(F.sum(F.when(ACTIVE, stays() * F.col("price"))), F.lit(0)).cast("double").alias("active_revenue"),
+        F.coalesce(F.sum(F.when(_active(), stays())), F.lit(0)).cast("double").alias("total_stays"),
+        F.coalesce(F.sum(F.when(_active(), stays() * F.col("price"))), F.lit(0)).cast("double").alias("active_revenue"),
         F.median(active_price).alias("median_price_active"),
     )
 
@@ -30,7 +34,7 @@ def host_portfolio_by_month(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("host_id").isNotNull()).groupBy("host_id", "month").agg(
         F.countDistinct("listing_id").alias("listings"),
         F.countDistinct("listing_neighbourhood").alias("neighbourhoods"),
-        F.count(F.when(ACTIVE, F.lit(1))).alias("active_rows"),
+        F.count(F.when(_active(), F.lit(1))).alias("active_rows"),
         F.sum(F.col("price") * stays()).cast("double").alias("estimated_revenue"),
     )
 
@@ -72,7 +76,7 @@ def listing_price_changes(fact: DataFrame) -> DataFrame:
 
 def neighbourhood_active_revenue(rows: DataFrame) -> DataFrame:
     return rows.groupBy("listing_neighbourhood", "month").agg(
-        F.coalesce(F.sum(F.when(ACTIVE, stays() * F.col("price"))), F.lit(0)).cast("double").alias("active_revenue")
+        F.coalesce(F.sum(F.when(_active(), stays() * F.col("price"))), F.lit(0)).cast("double").alias("active_revenue")
     )
 
 
@@ -108,8 +112,8 @@ def review_scores_by_neighbourhood(rows: DataFrame) -> DataFrame:
 def occupancy_rate_by_neighbourhood(rows: DataFrame) -> DataFrame:
     """Booked share of the next 30 nights for active rows, per neighbourhood and month."""
     agg = rows.groupBy("listing_neighbourhood", "month").agg(
-        F.count(F.when(ACTIVE, F.lit(1))).alias("active_rows"),
-        F.coalesce(F.sum(F.when(ACTIVE, stays())), F.lit(0)).cast("double").alias("booked_nights"),
+        F.count(F.when(_active(), F.lit(1))).alias("active_rows"),
+        F.coalesce(F.sum(F.when(_active(), stays())), F.lit(0)).cast("double").alias("booked_nights"),
     )
     return agg.select(
         "listing_neighbourhood", month_label("month").alias("month_year"), "active_rows", "booked_nights",
