@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 # Texts that mean "no value" once trimmed, besides NULL and the empty string.
 MISSING_TOKENS = ("NaN", "NA", "N/A", "null")
 
-# A whole number, optionally written with a trailing ".0", ".00", ...
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
+# A whole number, optionally written with a trailing ".0", ".00", ..., with
+# optional surrounding blanks; group 1 is the signed integer part.
+WHOLE_NUMBER_EXTRACT = r"^ *([+-]?[0-9]+)(?:\.0+)? *\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Exactly YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Day/month/year with one- or two-digit day and month and a four-digit year.
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
-# Split point for title case: just after any character that is not a letter or digit.
-WORD_BOUNDARY_PATTERN = r"(?<=[^\p{L}\p{N}])"
+# One character that is neither a letter nor a digit (captured).
+NON_ALNUM_PATTERN = r"([^\p{L}\p{N}])"
 
 
 def _c(col: Column | str) -> Column:
@@ -31,8 +32,7 @@ def _c(col: Column | str) -> Column:
 
 def is_missing(col: Column | str) -> Column:
     """True when a raw cell is NULL, blank, or one of MISSING_TOKENS after trimming."""
-    c = F.trim(_c(col))
-    return c.isNull() | (c == "") | c.isin(*MISSING_TOKENS)
+    return F.coalesce(F.trim(_c(col)).isin("", *MISSING_TOKENS), F.lit(True))
 
 
 def present(col: Column | str) -> Column:
@@ -42,10 +42,13 @@ def present(col: Column | str) -> Column:
 
 
 def parse_whole_number(col: Column | str, data_type: str = "bigint") -> Column:
-    """Whole number text ('12', '12.0') to an integral type; anything else is NULL."""
-    c = F.trim(_c(col))
-    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1)
-    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast(data_type))
+    """Whole number text ('12', ' 12.0 ') to an integral type; anything else is NULL.
+
+    One anchored regular expression both validates the text and extracts the
+    digits; text that does not match extracts as '' and casts to NULL.
+    """
+    digits = F.regexp_extract(_c(col), WHOLE_NUMBER_EXTRACT, 1)
+    return F.nullif(digits, F.lit("")).try_cast(data_type)
 
 
 def parse_decimal(col: Column | str) -> Column:
@@ -76,14 +79,13 @@ def title_case(col: Column | str) -> Column:
     """Upper-case each letter that starts the text or follows a non-alphanumeric
     character and lower-case every other letter; other characters are kept.
 
-    Spark's initcap only starts words after white space ('Ku-ring-gai'), so
-    the text is split after every non-alphanumeric character instead.
+    Spark's ``initcap`` starts words only after a blank ('Ku-ring-gai'), so a
+    blank is first inserted after every non-alphanumeric character, ``initcap``
+    is applied, and exactly those inserted blanks are removed again.  All three
+    steps are code-generated string expressions.
     """
-    pieces = F.split(F.lower(_c(col)), WORD_BOUNDARY_PATTERN)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))
-    )
-    return F.array_join(capitalised, "")
+    spaced = F.regexp_replace(F.lower(_c(col)), NON_ALNUM_PATTERN, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), NON_ALNUM_PATTERN + " ", "$1")
 
 
 def label_or_default(col: Column | str, default: str = "Unknown") -> Column:
