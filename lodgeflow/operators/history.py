@@ -178,6 +178,10 @@ def apply_batch(
     row on or before a version already held (a late row, a late file, a
     replayed batch) are rebuilt from all their applied rows, so the result
     always equals a one-shot ``build_history`` over ``applied_rows``.
+
+    The result reads ``history`` several times, so a caller applying batch
+    after batch must write (or checkpoint) each result before the next one,
+    as the warehouse and stream jobs do; otherwise the plan keeps growing.
     """
     if history is None:
         return build_history(applied_rows, key, at, attributes)
