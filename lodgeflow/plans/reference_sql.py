@@ -618,11 +618,18 @@ SELECT count(*) AS fact_rows, CAST(coalesce(sum(coalesce(p.n, 1) * coalesce(h.n,
   CAST(max(coalesce(p.n, 1) * coalesce(h.n, 1)) AS BIGINT) AS max_fanout
 FROM fact f LEFT JOIN prop p ON f.listing_id = p.listing_id LEFT JOIN host h ON f.host_id = h.host_id"""
 
-RAW_LISTING_TEXT_SQL = """SELECT listing_id, scrape_id, scraped_date, host_id, host_name, host_since,
-  host_is_superhost, host_neighbourhood, listing_neighbourhood, property_type, room_type, accommodates, price,
-  has_availability, availability_30, number_of_reviews, review_scores_rating, review_scores_accuracy,
-  review_scores_cleanliness, review_scores_checkin, review_scores_communication, review_scores_value, source_file
-FROM listing_scrapes"""
+_RAW_COLUMNS = (
+    "listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_since", "host_is_superhost",
+    "host_neighbourhood", "listing_neighbourhood", "property_type", "room_type", "accommodates", "price",
+    "has_availability", "availability_30", "number_of_reviews", "review_scores_rating", "review_scores_accuracy",
+    "review_scores_cleanliness", "review_scores_checkin", "review_scores_communication", "review_scores_value",
+)
+
+# Raw lines after a round trip through landed CSV files: text as written,
+# except that an empty cell arrives as NULL.
+RAW_LISTING_TEXT_SQL = (
+    "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _RAW_COLUMNS) + ", source_file FROM listing_scrapes"
+)
 
 SNAPSHOT_MERGE_MONTH_SQL = _with(TYPED_CTE) + """, dated AS (
   SELECT *, CAST(try_strptime(regexp_extract(source_file, '^([0-9]{2})_([0-9]{4})\\.csv$', 2) || '-'
