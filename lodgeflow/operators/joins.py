@@ -66,3 +66,31 @@ def point_in_time_join(
         *[fact[c] for c in fact.columns],
         *[F.col(f"__h_{a}").alias(a) for a in attributes],
     )
+
+
+def update_from(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: dict[str, Column]
+) -> DataFrame:
+    """Rows of ``target`` with columns overwritten where a ``source`` row matches
+    on ``keys`` (an UPDATE ... FROM as a rewrite); other rows are unchanged.
+
+    ``assignments`` maps a target column to an expression over the source's
+    columns.  The source must be unique on ``keys``, so no row is multiplied.
+    """
+    src = source.select(
+        *[F.col(k).alias(f"__u_{k}") for k in keys],
+        F.lit(True).alias("__u_matched"),
+        *[expr.alias(f"__u_set_{col}") for col, expr in assignments.items()],
+    )
+    cond = None
+    for k in keys:
+        eq = target[k] == src[f"__u_{k}"]
+        cond = eq if cond is None else cond & eq
+    joined = target.join(src, cond, "left")
+    matched = F.col("__u_matched").isNotNull()
+    return joined.select(
+        *[
+            F.when(matched, F.col(f"__u_set_{c}")).otherwise(target[c]).alias(c) if c in assignments else target[c]
+            for c in target.columns
+        ]
+    )
