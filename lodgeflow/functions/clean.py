@@ -60,7 +60,9 @@ def parse_decimal(col: Column | str) -> Column:
 def parse_iso_date(col: Column | str) -> Column:
     """A real calendar date written exactly as YYYY-MM-DD, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern fixes the shape, so the plain (fast) cast only has to reject
+    # impossible days such as 2020-02-30.
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_day_first_date(col: Column | str) -> Column:

@@ -32,12 +32,13 @@ from lodgeflow.sources.tables import (
     LGA_SUBURBS_TABLE,
     LISTING_TABLE,
     read_table,
+    spread,
 )
 
 
 # ---------------------------------------------------------------- shared inputs
 def raw_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LISTING_TABLE)
+    return spread(read_table(spark, tables_dir, LISTING_TABLE))
 
 
 def typed(spark: SparkSession, tables_dir: str, with_hashes: bool = False) -> DataFrame:
@@ -77,10 +78,14 @@ def census_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rows_for_marts(spark: SparkSession, tables_dir: str, with_host: bool = True) -> DataFrame:
-    """Dated fact rows with point-in-time property (and host) attributes."""
+    """Dated fact rows with point-in-time property (and host) attributes.
+
+    Fact and histories come from the same typed rows, so the point-in-time
+    joins reduce to equi-joins on (key, scrape date).
+    """
     t = typed(spark, tables_dir, with_hashes=True)
     f = lst.silver_fact_listing(t)
-    return mt.mart_rows(f, hist.property_snapshot(t), hist.host_snapshot(t) if with_host else None)
+    return mt.mart_rows_same_day(f, hist.property_versions(t), hist.host_versions(t) if with_host else None)
 
 
 def host_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,17 +139,22 @@ def consecutive_changes(
 
 
 def check_history(history: DataFrame, key: Sequence[str]) -> tuple[int, int]:
-    """Count broken history laws: keys without exactly one open version, and
-    versions overlapping their successor."""
-    per_key = history.groupBy(*key).agg(
-        F.sum(F.when(F.col("valid_to").isNull(), 1).otherwise(0)).alias("open_versions")
-    )
+    """Count broken history laws in one pass: keys without exactly one open
+    version, and versions overlapping their successor."""
     w = Window.partitionBy(*key).orderBy("valid_from")
-    overlaps = history.select(
-        (F.col("valid_to") > F.lead("valid_from").over(w)).alias("overlap")
-    ).where(F.col("overlap"))
-    bad_keys = per_key.where(F.col("open_versions") != 1).count()
-    return bad_keys, overlaps.count()
+    flagged = history.select(
+        *key,
+        F.col("valid_to").isNull().cast("int").alias("__open"),
+        (F.col("valid_to") > F.lead("valid_from").over(w)).cast("int").alias("__overlap"),
+    )
+    per_key = flagged.groupBy(*key).agg(
+        F.sum("__open").alias("__open"), F.coalesce(F.sum("__overlap"), F.lit(0)).alias("__overlap")
+    )
+    row = per_key.agg(
+        F.count(F.when(F.col("__open") != 1, F.lit(1))).alias("bad_keys"),
+        F.coalesce(F.sum("__overlap"), F.lit(0)).alias("overlaps"),
+    ).first()
+    return int(row["bad_keys"]), int(row["overlaps"])
 
 
 def assert_history_valid(history: DataFrame, key: Sequence[str]) -> None:

@@ -47,6 +47,16 @@ def property_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def host_versions(typed: DataFrame) -> DataFrame:
+    """One host row per host and scrape date (the versions, without validity)."""
+    return scd.one_version_per_instant(host_rows(typed), HOST_KEY, "scraped_date", HOST_ATTRIBUTES)
+
+
+def property_versions(typed: DataFrame) -> DataFrame:
+    """One property row per listing and scrape date (the versions, without validity)."""
+    return scd.one_version_per_instant(property_rows(typed), PROPERTY_KEY, "scraped_date", PROPERTY_ATTRIBUTES)
+
+
 def host_snapshot(typed: DataFrame) -> DataFrame:
     """One host version per host and scrape date, valid until the host's next date.
 

@@ -41,6 +41,28 @@ def mart_rows(fact: DataFrame, property_history: DataFrame, host_history: DataFr
     return rows.withColumn("month", month_start("scraped_date"))
 
 
+def mart_rows_same_day(fact: DataFrame, property_versions: DataFrame, host_versions: DataFrame | None) -> DataFrame:
+    """``mart_rows`` when the histories were built from the same typed rows as the fact.
+
+    Then every dated fact row's own (key, scrape date) starts a version, and
+    the version valid on that date is exactly that one, so the point-in-time
+    join becomes an equi-join on (key, scrape date) against the per-day
+    versions (before validity is added).  It needs no interval test and no
+    validity window, and a host holding many rows is spread over its scrape
+    dates instead of sitting on one join key.
+    """
+    rows = fact.where(F.col("scraped_date").isNotNull()).join(
+        property_versions.select("listing_id", "scraped_date", *PROPERTY_FACT_ATTRIBUTES),
+        ["listing_id", "scraped_date"], "left",
+    )
+    if host_versions is not None:
+        rows = rows.join(
+            host_versions.select("host_id", "scraped_date", *HOST_FACT_ATTRIBUTES), ["host_id", "scraped_date"], "left"
+        )
+    cols = fact.columns + list(PROPERTY_FACT_ATTRIBUTES) + (list(HOST_FACT_ATTRIBUTES) if host_versions is not None else [])
+    return rows.select(*cols).withColumn("month", month_start("scraped_date"))
+
+
 def stays() -> Column:
     return F.lit(WINDOW_NIGHTS) - F.col("availability_30")
 

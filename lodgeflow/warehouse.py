@@ -131,11 +131,13 @@ def apply_files_in_order(
     files: list[str],
     state_dir: str,
     after_batch: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None,
-) -> tuple[DataFrame, DataFrame]:
+    with_property: bool = True,
+) -> tuple[DataFrame, DataFrame | None]:
     """Apply files one batch at a time, bringing host and property history up to
     date after each and writing both under ``batch=<k>``.
 
-    Hosts and listings touched by rows dated before versions already held are
+    ``with_property=False`` keeps only the host history.  Hosts and listings
+    touched by rows dated before versions already held are
     rebuilt from every row applied so far, so the history after batch k equals
     a one-shot build over the first k files.  Returns the final histories.
     """
@@ -147,9 +149,10 @@ def apply_files_in_order(
         applied = lst.typed_listing(raw.where(F.col("source_file").isin(applied_files)), with_hashes=True)
         batch = lst.typed_listing(raw.where(F.col("source_file") == name), with_hashes=True)
         host = _write(hist.host_batch_update(host, applied, batch), os.path.join(state_dir, "host", f"batch={k}"))
-        prop = _write(
-            hist.property_batch_update(prop, applied, batch), os.path.join(state_dir, "property", f"batch={k}")
-        )
+        if with_property:
+            prop = _write(
+                hist.property_batch_update(prop, applied, batch), os.path.join(state_dir, "property", f"batch={k}")
+            )
         if after_batch is not None:
             after_batch(k, applied, host, prop)
     return host, prop
@@ -158,7 +161,7 @@ def apply_files_in_order(
 def late_month_rebuild(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
     """Host history after applying the files in landing order (the October
     file lands after November's), rebuilding hosts touched by late rows."""
-    host, _ = apply_files_in_order(spark, raw, file_order(raw), state_dir)
+    host, _ = apply_files_in_order(spark, raw, file_order(raw), state_dir, with_property=False)
     return host
 
 
