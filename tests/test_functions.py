@@ -107,3 +107,11 @@ def test_guarded_ratios(spark):
     got = df.select(safe_ratio(F.col("a"), F.col("b"), 100.0), pct_change(F.col("a"), F.col("b"))).collect()
     assert [r[0] for r in got] == [150.0, None, None, None]
     assert [r[1] for r in got] == [50.0, None, None, None]
+
+
+def test_shuffle_sizing():
+    from lodgeflow.session import shuffle_partitions_for, warehouse_conf
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    assert warehouse_conf(10 * 1024**3)["spark.sql.shuffle.partitions"] == "40"
