@@ -287,21 +287,27 @@ def property_snapshot_as_written(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # ---------------------------------------------------------------- point-in-time joins
+# The fact and the histories below come from the same typed rows, so each dated
+# fact row's own (key, scrape date) starts the version valid on that date and
+# the point-in-time join is an equi-join on (key, scrape date); see
+# marts.mart_rows_same_day.  marts.with_host / with_property join any history.
 def point_in_time_host_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row with the host attributes valid on its scrape date."""
     t = typed(spark, tables_dir, with_hashes=True)
-    return mt.with_host(lst.silver_fact_listing(t), hist.host_snapshot(t))
+    return mt.same_day_host(lst.silver_fact_listing(t), hist.host_versions(t))
 
 
 def point_in_time_property_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row with the property attributes valid on its scrape date."""
     t = typed(spark, tables_dir, with_hashes=True)
-    return mt.with_property(lst.silver_fact_listing(t), hist.property_snapshot(t))
+    return mt.same_day_property(lst.silver_fact_listing(t), hist.property_versions(t))
 
 
 def listing_fact_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide fact with point-in-time attributes, area code and month, written by month."""
     t = typed(spark, tables_dir, with_hashes=True)
     f = lst.silver_fact_listing(t)
-    wide = mt.with_host(mt.with_property(f, hist.property_snapshot(t)), hist.host_snapshot(t))
+    wide = mt.same_day_host(mt.same_day_property(f, hist.property_versions(t)), hist.host_versions(t))
     wide = mt.with_area_code(wide, codes(spark, tables_dir))
     out = write_and_reread(wide, new_run_dir(spark, "listing_fact_enriched"), partition_by=["month"])
     return out.select(*wide.columns)

@@ -41,6 +41,21 @@ def mart_rows(fact: DataFrame, property_history: DataFrame, host_history: DataFr
     return rows.withColumn("month", month_start("scraped_date"))
 
 
+def same_day_property(fact: DataFrame, property_versions: DataFrame) -> DataFrame:
+    """``with_property`` for a fact and versions built from the same typed rows."""
+    return fact.join(
+        property_versions.select("listing_id", "scraped_date", *PROPERTY_FACT_ATTRIBUTES),
+        ["listing_id", "scraped_date"], "left",
+    ).select(*fact.columns, *PROPERTY_FACT_ATTRIBUTES)
+
+
+def same_day_host(fact: DataFrame, host_versions: DataFrame) -> DataFrame:
+    """``with_host`` for a fact and versions built from the same typed rows."""
+    return fact.join(
+        host_versions.select("host_id", "scraped_date", *HOST_FACT_ATTRIBUTES), ["host_id", "scraped_date"], "left"
+    ).select(*fact.columns, *HOST_FACT_ATTRIBUTES)
+
+
 def mart_rows_same_day(fact: DataFrame, property_versions: DataFrame, host_versions: DataFrame | None) -> DataFrame:
     """``mart_rows`` when the histories were built from the same typed rows as the fact.
 
@@ -51,16 +66,10 @@ def mart_rows_same_day(fact: DataFrame, property_versions: DataFrame, host_versi
     validity window, and a host holding many rows is spread over its scrape
     dates instead of sitting on one join key.
     """
-    rows = fact.where(F.col("scraped_date").isNotNull()).join(
-        property_versions.select("listing_id", "scraped_date", *PROPERTY_FACT_ATTRIBUTES),
-        ["listing_id", "scraped_date"], "left",
-    )
+    rows = same_day_property(fact.where(F.col("scraped_date").isNotNull()), property_versions)
     if host_versions is not None:
-        rows = rows.join(
-            host_versions.select("host_id", "scraped_date", *HOST_FACT_ATTRIBUTES), ["host_id", "scraped_date"], "left"
-        )
-    cols = fact.columns + list(PROPERTY_FACT_ATTRIBUTES) + (list(HOST_FACT_ATTRIBUTES) if host_versions is not None else [])
-    return rows.select(*cols).withColumn("month", month_start("scraped_date"))
+        rows = same_day_host(rows, host_versions)
+    return rows.withColumn("month", month_start("scraped_date"))
 
 
 def stays() -> Column:

@@ -98,3 +98,14 @@ def test_snapshot_merge_month_loses_late_rows(typed_small):
     assert merged.join(upto, ["host_id", "scraped_date"], "left_anti").count() == 0
     full = hist.host_snapshot(typed_small.where(months <= F.lit("2020-12-01").cast("date")))
     assert merged.count() <= full.count()
+
+
+def test_same_day_join_equals_range_join(spark, sf0001):
+    from lodgeflow.plans import marts as mt
+
+    t = lst.typed_listing(jobs.raw_listing(spark, sf0001), with_hashes=True)
+    fact = lst.silver_fact_listing(t).cache()
+    general = mt.with_host(mt.with_property(fact, hist.property_snapshot(t)), hist.host_snapshot(t))
+    same_day = mt.same_day_host(mt.same_day_property(fact, hist.property_versions(t)), hist.host_versions(t))
+    assert general.count() == fact.count()
+    assert rows_of(general, general.columns) == rows_of(same_day, general.columns)
