@@ -410,6 +410,16 @@ def occupancy_rate_by_neighbourhood(spark: SparkSession, tables_dir: str) -> Dat
     return rp.occupancy_rate_by_neighbourhood(rows_for_marts(spark, tables_dir, with_host=False))
 
 
+def commercial_host_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue shares of multi-listing, commercial and largest hosts."""
+    return rp.commercial_host_share(rows_for_marts(spark, tables_dir, with_host=False))
+
+
+def listing_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly new, returning and departed listings."""
+    return rp.listing_churn_by_month(typed(spark, tables_dir))
+
+
 def audit_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls and repeats in the keys the warehouse declares unique."""
     return audit_keys([

@@ -664,6 +664,39 @@ SELECT *, md5(concat_ws('|', coalesce(CAST(host_id AS VARCHAR), ''), CAST(scrape
   lead(scraped_date) OVER (PARTITION BY host_id ORDER BY scraped_date) AS valid_to
 FROM merged"""
 
+COMMERCIAL_HOST_SHARE_SQL = _with(*MART_BASE) + """, per_host AS (
+  SELECT month, host_id, count(DISTINCT listing_id) AS n,
+    CAST(coalesce(sum(price * (30 - availability_30)), 0) AS DOUBLE) AS revenue
+  FROM pit WHERE host_id IS NOT NULL GROUP BY month, host_id
+)
+SELECT month, count(*) AS hosts, count(*) FILTER (WHERE n >= 2) AS multi_listing_hosts,
+  count(*) FILTER (WHERE n >= 10) AS commercial_hosts, sum(revenue) AS total_revenue,
+  100.0 * coalesce(sum(revenue) FILTER (WHERE n >= 2), 0) / nullif(sum(revenue), 0) AS multi_listing_revenue_share,
+  100.0 * coalesce(sum(revenue) FILTER (WHERE n >= 10), 0) / nullif(sum(revenue), 0) AS commercial_revenue_share,
+  100.0 * max(revenue) / nullif(sum(revenue), 0) AS largest_host_revenue_share
+FROM per_host GROUP BY month"""
+
+LISTING_CHURN_BY_MONTH_SQL = _with(TYPED_CTE) + """, present AS (
+  SELECT DISTINCT listing_id, CAST(date_trunc('month', scraped_date) AS DATE) AS month
+  FROM typed WHERE scraped_date IS NOT NULL AND listing_id IS NOT NULL
+),
+seq AS (
+  SELECT *, lag(month) OVER (PARTITION BY listing_id ORDER BY month) AS prev,
+    lead(month) OVER (PARTITION BY listing_id ORDER BY month) AS nxt
+  FROM present
+),
+arrivals AS (
+  SELECT month, count(*) AS listings, count(*) FILTER (WHERE prev IS NULL) AS new_listings,
+    count(*) FILTER (WHERE prev < month - INTERVAL 1 MONTH) AS returning_listings
+  FROM seq GROUP BY month
+),
+departures AS (
+  SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS departed_listings
+  FROM seq WHERE nxt IS NULL OR nxt > month + INTERVAL 1 MONTH GROUP BY 1
+)
+SELECT a.month, a.listings, a.new_listings, a.returning_listings, coalesce(d.departed_listings, 0) AS departed_listings
+FROM arrivals a LEFT JOIN departures d ON a.month = d.month"""
+
 # Query name -> reference SQL.  Jobs whose final table equals another job's
 # (the streamed, backfilled and rebuilt histories, the streamed mart) share it.
 REFERENCE_SQL = {
@@ -719,6 +752,8 @@ REFERENCE_SQL = {
     "review_scores_by_neighbourhood": REVIEW_SCORES_BY_NEIGHBOURHOOD_SQL,
     "occupancy_rate_by_neighbourhood": OCCUPANCY_RATE_BY_NEIGHBOURHOOD_SQL,
     "audit_unique_key": AUDIT_UNIQUE_KEY_SQL,
+    "commercial_host_share": COMMERCIAL_HOST_SHARE_SQL,
+    "listing_churn_by_month": LISTING_CHURN_BY_MONTH_SQL,
     "landing_file_summary": LANDING_FILE_SUMMARY_SQL,
     "validate_listing_rows": VALIDATE_LISTING_ROWS_SQL,
     "fanout_join_size": FANOUT_JOIN_SIZE_SQL,

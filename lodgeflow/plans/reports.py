@@ -119,3 +119,72 @@ def occupancy_rate_by_neighbourhood(rows: DataFrame) -> DataFrame:
         "listing_neighbourhood", month_label("month").alias("month_year"), "active_rows", "booked_nights",
         safe_ratio(F.col("booked_nights"), F.col("active_rows") * WINDOW_NIGHTS, 100.0).alias("occupancy_rate"),
     )
+
+
+# A host running at least this many distinct listings in a month counts as commercial.
+COMMERCIAL_HOST_LISTINGS = 10
+
+
+def commercial_host_share(rows: DataFrame, commercial_listings: int = COMMERCIAL_HOST_LISTINGS) -> DataFrame:
+    """Per month: how much estimated revenue comes from hosts running several
+    listings, from commercial hosts and from the single largest host.
+
+    Revenue is first summed per host and month (a partial aggregate, so a
+    host holding many rows is combined before the shuffle), then per month.
+    """
+    per_host = rows.where(F.col("host_id").isNotNull()).groupBy("month", "host_id").agg(
+        F.countDistinct("listing_id").alias("__listings"),
+        F.coalesce(F.sum(F.col("price") * stays()), F.lit(0)).cast("double").alias("__revenue"),
+    )
+    multi = F.col("__listings") >= 2
+    commercial = F.col("__listings") >= commercial_listings
+    agg = per_host.groupBy("month").agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.count(F.when(multi, F.lit(1))).alias("multi_listing_hosts"),
+        F.count(F.when(commercial, F.lit(1))).alias("commercial_hosts"),
+        F.sum("__revenue").alias("total_revenue"),
+        F.coalesce(F.sum(F.when(multi, F.col("__revenue"))), F.lit(0.0)).alias("__multi"),
+        F.coalesce(F.sum(F.when(commercial, F.col("__revenue"))), F.lit(0.0)).alias("__commercial"),
+        F.max("__revenue").alias("__largest"),
+    )
+    return agg.select(
+        "month", "hosts", "multi_listing_hosts", "commercial_hosts", "total_revenue",
+        safe_ratio(F.col("__multi"), F.col("total_revenue"), 100.0).alias("multi_listing_revenue_share"),
+        safe_ratio(F.col("__commercial"), F.col("total_revenue"), 100.0).alias("commercial_revenue_share"),
+        safe_ratio(F.col("__largest"), F.col("total_revenue"), 100.0).alias("largest_host_revenue_share"),
+    )
+
+
+def listing_churn_by_month(typed: DataFrame) -> DataFrame:
+    """Per scrape month: listings present, new (first month seen), returning
+    after at least one absent month, and departed (present the month before,
+    absent now).  Months are those with any dated row.
+
+    The window runs per listing over its distinct months, never over raw rows.
+    """
+    present = (
+        typed.where(F.col("scraped_date").isNotNull() & F.col("listing_id").isNotNull())
+        .select("listing_id", month_start("scraped_date").alias("month"))
+        .distinct()
+    )
+    w = Window.partitionBy("listing_id").orderBy("month")
+    seq = present.select(
+        "listing_id", "month",
+        F.lag("month").over(w).alias("__prev"),
+        F.lead("month").over(w).alias("__next"),
+    )
+    arrivals = seq.groupBy("month").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count(F.when(F.col("__prev").isNull(), F.lit(1))).alias("new_listings"),
+        F.count(F.when(F.col("__prev") < F.add_months("month", -1), F.lit(1))).alias("returning_listings"),
+    )
+    gone_in = F.add_months("month", 1)
+    departures = (
+        seq.where(F.col("__next").isNull() | (F.col("__next") > gone_in))
+        .groupBy(gone_in.alias("month"))
+        .agg(F.count(F.lit(1)).alias("departed_listings"))
+    )
+    return arrivals.join(departures, "month", "left").select(
+        "month", "listings", "new_listings", "returning_listings",
+        F.coalesce(F.col("departed_listings"), F.lit(0)).cast("bigint").alias("departed_listings"),
+    )
