@@ -29,9 +29,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_and_reread(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
-    """Write a table as Parquet and read it back, which also cuts the lineage."""
+    """Write a table as Parquet and read it back, which also cuts the lineage.
+
+    A partitioned table is overwritten partition by partition (dynamic
+    overwrite): writing rows of one month replaces that month only and leaves
+    the other months as they are.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
