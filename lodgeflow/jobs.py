@@ -263,8 +263,12 @@ def property_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_month_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host history after applying files in landing order with late-row rebuilds."""
-    return wh.late_month_rebuild(spark, raw_listing(spark, tables_dir), new_run_dir(spark, "late_month_rebuild"))
+    """Host history after applying files in landing order with late-row rebuilds.
+
+    Each batch reads one file's rows, so the raw table is not spread first.
+    """
+    raw = read_table(spark, tables_dir, LISTING_TABLE)
+    return wh.late_month_rebuild(spark, raw, new_run_dir(spark, "late_month_rebuild"))
 
 
 def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +278,7 @@ def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lga_suburbs": read_table(spark, tables_dir, LGA_SUBURBS_TABLE),
     }
     return wh.backfill_months(
-        spark, raw_listing(spark, tables_dir), lookups, new_run_dir(spark, "backfill_months")
+        spark, read_table(spark, tables_dir, LISTING_TABLE), lookups, new_run_dir(spark, "backfill_months")
     )
 
 

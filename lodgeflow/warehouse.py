@@ -192,7 +192,10 @@ def backfill_months(
 
     def refresh_marts(k: int, applied: DataFrame, host: DataFrame, prop: DataFrame) -> None:
         fact = _write(lst.silver_fact_listing(applied), os.path.join(state_dir, "fact", f"batch={k}"))
-        rows = mt.mart_rows(fact, prop, host)
+        # The histories hold a version for every applied (key, scrape date), so
+        # the point-in-time joins are equi-joins; the joined rows feed all
+        # three marts and are written once.
+        rows = _write(mt.mart_rows_same_day(fact, prop, host), os.path.join(state_dir, "mart_rows", f"batch={k}"))
         _write(mt.mart_listing_neighbourhood(rows), os.path.join(state_dir, "mart_listing_neighbourhood", f"batch={k}"))
         _write(mt.mart_property_type(rows), os.path.join(state_dir, "mart_property_type", f"batch={k}"))
         _write(mt.mart_host_neighbourhood(rows, dim), os.path.join(state_dir, "mart_host_neighbourhood", f"batch={k}"))
