@@ -697,6 +697,52 @@ departures AS (
 SELECT a.month, a.listings, a.new_listings, a.returning_listings, coalesce(d.departed_listings, 0) AS departed_listings
 FROM arrivals a LEFT JOIN departures d ON a.month = d.month"""
 
+def _census_counts_sql() -> str:
+    from lodgeflow.plans.schemas import CENSUS_G01_SEXES, CENSUS_G01_TOPICS
+
+    cols = []
+    for raw, clean in CENSUS_G01_TOPICS:
+        for raw_sex, clean_sex in CENSUS_G01_SEXES:
+            name = clean if clean.endswith("_total") and raw_sex == "_p" else clean + clean_sex
+            cols.append(f"coalesce({_whole(raw + raw_sex)}, 0)::INTEGER AS {name}")
+    key = f"CASE WHEN {_missing('lga_code_2016')} THEN 'Unknown' ELSE lga_code_2016 END AS lga_code_2016"
+    return "SELECT " + key + ", " + ", ".join(cols) + " FROM census_g01"
+
+
+SILVER_CENSUS_COUNTS_SQL = _census_counts_sql()
+
+_NAN_FILLED = "nan_filled AS (SELECT " + ", ".join(
+    f"CASE WHEN {_missing(c)} THEN 'NaN' ELSE {c} END AS {c}" for c in (
+        "listing_id", "scraped_date", "host_id", "host_name", "host_since", "host_is_superhost",
+        "host_neighbourhood", "listing_neighbourhood", "property_type", "room_type", "accommodates",
+        "has_availability",
+    )
+) + " FROM listing_scrapes)"
+
+HOST_SNAPSHOT_AS_WRITTEN_SQL = _with(_NAN_FILLED) + f""", rows AS (
+  SELECT DISTINCT {_iso_date('scraped_date')} AS scraped_date, {_whole('host_id')} AS host_id,
+    md5(host_name) AS host_hash, host_name, {_day_first('host_since')} AS host_since,
+    {_flag('host_is_superhost')} AS host_is_superhost,
+    CASE WHEN host_neighbourhood = 'NaN' THEN 'Unknown' ELSE {_title('host_neighbourhood')} END AS host_neighbourhood
+  FROM nan_filled
+)
+SELECT *, md5(concat_ws('|', coalesce(host_hash, ''), CAST(scraped_date AS VARCHAR))) AS scd_id,
+  scraped_date AS updated_at, scraped_date AS valid_from, CAST(NULL AS DATE) AS valid_to
+FROM rows"""
+
+PROPERTY_SNAPSHOT_AS_WRITTEN_SQL = _with(_NAN_FILLED) + f""", rows AS (
+  SELECT DISTINCT md5(property_type) AS property_id, {_whole('listing_id')} AS listing_id,
+    {_iso_date('scraped_date')} AS scraped_date,
+    CASE WHEN listing_neighbourhood = 'NaN' THEN 'Unknown' ELSE {_title('listing_neighbourhood')} END
+      AS listing_neighbourhood,
+    property_type, room_type, {_flag('has_availability')} AS has_availability,
+    CASE WHEN accommodates = 'NaN' THEN NULL ELSE {_decimal('accommodates')} END AS accommodates
+  FROM nan_filled
+)
+SELECT *, md5(concat_ws('|', coalesce(property_id, ''), CAST(scraped_date AS VARCHAR))) AS scd_id,
+  scraped_date AS updated_at, scraped_date AS valid_from, CAST(NULL AS DATE) AS valid_to
+FROM rows"""
+
 # Query name -> reference SQL.  Jobs whose final table equals another job's
 # (the streamed, backfilled and rebuilt histories, the streamed mart) share it.
 REFERENCE_SQL = {
@@ -713,6 +759,9 @@ REFERENCE_SQL = {
     "gold_dim_suburb": GOLD_DIM_SUBURB_SQL,
     "census_fill_values": CENSUS_FILL_VALUES_SQL,
     "silver_census_medians": SILVER_CENSUS_MEDIANS_SQL,
+    "silver_census_counts": SILVER_CENSUS_COUNTS_SQL,
+    "host_snapshot_as_written": HOST_SNAPSHOT_AS_WRITTEN_SQL,
+    "property_snapshot_as_written": PROPERTY_SNAPSHOT_AS_WRITTEN_SQL,
     "lga_census_profile": LGA_CENSUS_PROFILE_SQL,
     "census_lga_coverage": CENSUS_LGA_COVERAGE_SQL,
     "suburb_lga_conflicts": SUBURB_LGA_CONFLICTS_SQL,

@@ -72,3 +72,42 @@ def test_fanout_join_size_counts_the_pairs(spark, sf0001):
     joined = fact.select("listing_id", "host_id").join(prop, "listing_id", "left").join(host, "host_id", "left")
     assert size.fact_rows == fact.count()
     assert size.joined_rows == joined.count()
+
+
+def test_host_area_mart_equals_fan_out_join(spark, sf0001):
+    fact = jobs.fact(spark, sf0001).cache()
+    raw = jobs.raw_listing(spark, sf0001)
+    dim = jobs.dim_suburb(spark, sf0001)
+    host = aw.as_written_host_rows(raw).select(
+        F.col("host_id").alias("dh_id"), "host_neighbourhood", month_label("scraped_date").alias("month_year")
+    )
+    src = fact.join(host, fact["host_id"] == host["dh_id"], "left")
+    src = src.join(dim.select("suburb_name", "lga_name"), src["host_neighbourhood"] == F.col("suburb_name"), "left")
+    hn = F.col("host_neighbourhood")
+    area = F.when(hn == "Unknown", "Unknown").when(hn == "Overseas", "Overseas").otherwise(F.col("lga_name"))
+    want = src.groupBy(area.alias("a"), "month_year").agg(
+        F.countDistinct("dh_id"), F.sum(F.col("price") * (30 - F.col("availability_30"))).cast("double")
+    )
+    got = aw.mart_host_neighbourhood_as_written(fact, raw, dim).select(
+        "host_neighbourhood_lga", "month_year", "number_of_distinct_hosts", "estimated_revenue"
+    )
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_property_type_mart_counts_equal_fan_out_join(spark, sf0001):
+    fact = jobs.fact(spark, sf0001).cache()
+    raw = jobs.raw_listing(spark, sf0001)
+    prop = aw.as_written_property_rows(raw).select("listing_id", "property_type", "room_type", "accommodates",
+                                                   "has_availability")
+    host = aw.as_written_host_rows(raw).select(F.col("host_id").alias("h_id"), month_label("scraped_date").alias("month_year"))
+    src = fact.join(prop, "listing_id", "left").join(host, fact["host_id"] == host["h_id"], "left")
+    act = F.col("has_availability") == F.lit(True)
+    keys = ["property_type", "room_type", "accommodates", "month_year"]
+    want = src.groupBy(*keys).agg(
+        F.median(F.when(act, F.col("price"))), F.countDistinct("host_id"),
+        F.sum(F.when(act, 30 - F.col("availability_30")).otherwise(0)).cast("double"),
+    )
+    got = aw.mart_property_type_as_written(fact, raw).select(
+        *keys, "median_price", "number_of_distinct_hosts", "total_number_of_stays"
+    )
+    assert normalise(got.collect()) == normalise(want.collect())
