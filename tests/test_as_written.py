@@ -13,7 +13,7 @@ from tests.compare import normalise
 
 
 def brute_force_neighbourhood_mart(fact, raw):
-    """The original mart's SQL, joined row by row (fine for small inputs only)."""
+    """The legacy mart's query, joined row by row (fine for small inputs only)."""
     prop = aw.as_written_property_rows(raw).select("listing_id", "listing_neighbourhood", "has_availability")
     host = aw.as_written_host_rows(raw).select(
         F.col("host_id").alias("h_id"), "host_is_superhost", month_label("scraped_date").alias("month_year")
