@@ -115,3 +115,16 @@ def test_shuffle_sizing():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 409600
     assert warehouse_conf(10 * 1024**3)["spark.sql.shuffle.partitions"] == "40"
+
+
+def test_title_case_laws_on_all_place_names(spark, sf001):
+    from lodgeflow import jobs
+
+    names = jobs.title_case_place_names(spark, sf001)
+    broken = names.where(
+        (title_case(F.col("title_name")) != F.col("title_name"))
+        | (title_case(F.upper("raw_name")) != F.col("title_name"))
+        | (title_case(F.lower("raw_name")) != F.col("title_name"))
+    )
+    assert names.count() > 0
+    assert broken.count() == 0
