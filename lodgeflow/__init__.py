@@ -6,4 +6,4 @@ star schema (gold) and summarised in monthly marts and analyses.  Every step
 is a function from DataFrames to a DataFrame, so Catalyst sees one plan.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "jobs", "operators", "plans", "session", "sources", "streaming", "warehouse"]
