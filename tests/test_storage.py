@@ -22,3 +22,10 @@ def test_rewriting_a_month_keeps_other_months(spark):
     # A month filter reads only that month's folder.
     plan = out.where("month = DATE'2020-05-01'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_empty_table_reads_back_with_its_schema(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "fact")
+    empty = spark.createDataFrame([], "listing_id long, month date")
+    out = write_and_reread(empty, path, ["month"])
+    assert out.columns == ["listing_id", "month"] and out.count() == 0
