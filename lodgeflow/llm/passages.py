@@ -28,7 +28,10 @@ WINDOW = 16
 # A run of this many equal words always holds a common seed.
 SURE_WORDS = SEED_WORDS + WINDOW - 1
 
-# Words between two matches of one chain, and what each costs beside a matched word.
+# Matches with the same shift stand no farther apart where a single word differs.
+STEP_WORDS = WINDOW + SEED_WORDS + 1
+
+# Words between two stretches of one chain, and what each costs beside a matched word.
 GAP_WORDS = 2 * WINDOW
 GAP_COST = 0.25
 
@@ -78,7 +81,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen seeds of a word sequence and their positions.
 
     A seed is chosen when it is the least in some window of successive ones.
-    Among equal neighbours one in each window is enough.
+    Where a phrase is repeated over and over, each seed is enough once a window.
     """
     count = len(words) - SEED_WORDS + 1
     if count < WINDOW:
@@ -90,8 +93,8 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = _over_window(mixed, np.minimum)
     ends = np.zeros(WINDOW - 1, np.uint64)
     chosen = mixed == _over_window(np.concatenate([ends, least, ends]), np.maximum)
-    chosen[1:] &= (mixed[1:] != mixed[:-1]) | (np.arange(1, count) % WINDOW == 0)
     at = np.flatnonzero(chosen)
+    at = np.sort(at[np.unique(mixed[at] + (at // WINDOW).astype(np.uint64) * _MIX, return_index=True)[1]])
     return mixed[at], at
 
 
@@ -224,18 +227,21 @@ def chain_matches(
     """Chains of matches: both documents, where the chain's stretches start in each and end in the later one,
     and whether that document repeats a seed among them.
 
-    Matches the same distance apart in both documents form a stretch; only
-    stretches are chained.
+    Matches the same distance apart in both documents form a stretch.  One
+    that lies inside another stretch of its document adds nothing, whichever
+    document that one repeats; the others are chained.
     """
     shift = at - first_at
     order = np.lexsort((at, shift, first_doc, doc))
     doc, first_doc, at, first_at, shift = doc[order], first_doc[order], at[order], first_at[order], shift[order]
     new = np.ones(len(doc), bool)
-    new[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0) | (np.diff(shift) != 0) | (np.diff(at) > GAP_WORDS)
+    new[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0) | (np.diff(shift) != 0) | (np.diff(at) > STEP_WORDS)
     begin = np.flatnonzero(new)
     finish = np.append(begin[1:], len(doc)) - 1
     repeated = np.maximum.reduceat(repeated[order], begin) if len(begin) else repeated
     doc, first_doc, start, first_start, end = doc[begin], first_doc[begin], at[begin], first_at[begin], at[finish] + SEED_WORDS
+    outer = _outermost(doc, start, end)
+    doc, first_doc, start, first_start, end, repeated = (x[outer] for x in (doc, first_doc, start, first_start, end, repeated))
     pair = np.ones(len(doc), bool)
     pair[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0)
     cuts = np.append(np.flatnonzero(pair), len(doc))
@@ -245,6 +251,15 @@ def chain_matches(
             yield int(doc[i]), int(first_doc[i]), start[members].tolist(), first_start[members].tolist(), end[members].tolist(), bool(repeated[members].any())
 
 
+def _outermost(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The stretches that lie inside no other of the same document; of equal ones the first."""
+    order = np.lexsort((-end, start, doc))
+    # Ends of a later document lie beyond all those before it.
+    far = end[order] + np.cumsum(np.diff(doc[order], prepend=doc[order][:1]) != 0) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(far)
+    return np.sort(order[np.append(True, far[1:] > reached[:-1])[: len(order)]])
+
+
 def best_chains(start: np.ndarray, first_start: np.ndarray, end: np.ndarray) -> list[list[int]]:
     """Stretches joined into chains that keep their order in both documents.
 
