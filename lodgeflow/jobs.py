@@ -24,6 +24,7 @@ from lodgeflow.plans import listing as lst
 from lodgeflow.plans import lookups as lk
 from lodgeflow.plans import marts as mt
 from lodgeflow.plans import reports as rp
+from lodgeflow.sources import catalog as ct
 from lodgeflow.sources.storage import new_run_dir, write_and_reread
 from lodgeflow.sources.tables import (
     CENSUS_G01_TABLE,
@@ -32,13 +33,12 @@ from lodgeflow.sources.tables import (
     LGA_SUBURBS_TABLE,
     LISTING_TABLE,
     read_table,
-    spread,
 )
 
 
 # ---------------------------------------------------------------- shared inputs
 def raw_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LISTING_TABLE))
+    return read_table(spark, tables_dir, LISTING_TABLE)
 
 
 def typed(spark: SparkSession, tables_dir: str, with_hashes: bool = False) -> DataFrame:
@@ -77,15 +77,22 @@ def census_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.silver_census_medians(read_table(spark, tables_dir, CENSUS_G02_TABLE))
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """The rows written and read back: typed once however often they are used,
+    and a join against them can split a hot key, which it can't while one side
+    is still being aggregated."""
+    return write_and_reread(df, new_run_dir(df.sparkSession, name))
+
+
 def rows_for_marts(spark: SparkSession, tables_dir: str, with_host: bool = True) -> DataFrame:
     """Dated fact rows with point-in-time property (and host) attributes.
 
     Fact and histories come from the same typed rows, so the point-in-time
     joins reduce to equi-joins on (key, scrape date).
     """
-    t = typed(spark, tables_dir, with_hashes=True)
-    f = lst.silver_fact_listing(t)
-    return mt.mart_rows_same_day(f, hist.property_versions(t), hist.host_versions(t) if with_host else None)
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    host = _kept(hist.host_versions(t), "host_versions") if with_host else None
+    return mt.mart_rows_same_day(lst.silver_fact_listing(t), _kept(hist.property_versions(t), "property_versions"), host)
 
 
 def host_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +129,7 @@ def gold_fact_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with its month, written partitioned by month and read back."""
     path = new_run_dir(spark, "gold_fact_listing")
     gold = lst.gold_fact_listing(fact(spark, tables_dir))
-    out = write_and_reread(gold, path, partition_by=["month"])
+    out = write_and_reread(gold.hint("rebalance", "month"), path, partition_by=["month"])
     return out.select(*gold.columns)
 
 
@@ -263,10 +270,7 @@ def property_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_month_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host history after applying files in landing order with late-row rebuilds.
-
-    Each batch reads one file's rows, so the raw table is not spread first.
-    """
+    """Host history after applying files in landing order with late-row rebuilds."""
     raw = read_table(spark, tables_dir, LISTING_TABLE)
     return wh.late_month_rebuild(spark, raw, new_run_dir(spark, "late_month_rebuild"))
 
@@ -297,23 +301,24 @@ def property_snapshot_as_written(spark: SparkSession, tables_dir: str) -> DataFr
 # marts.mart_rows_same_day.  marts.with_host / with_property join any history.
 def point_in_time_host_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with the host attributes valid on its scrape date."""
-    t = typed(spark, tables_dir, with_hashes=True)
-    return mt.same_day_host(lst.silver_fact_listing(t), hist.host_versions(t))
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    return mt.same_day_host(lst.silver_fact_listing(t), _kept(hist.host_versions(t), "host_versions"))
 
 
 def point_in_time_property_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with the property attributes valid on its scrape date."""
-    t = typed(spark, tables_dir, with_hashes=True)
-    return mt.same_day_property(lst.silver_fact_listing(t), hist.property_versions(t))
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    return mt.same_day_property(lst.silver_fact_listing(t), _kept(hist.property_versions(t), "property_versions"))
 
 
 def listing_fact_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide fact with point-in-time attributes, area code and month, written by month."""
-    t = typed(spark, tables_dir, with_hashes=True)
-    f = lst.silver_fact_listing(t)
-    wide = mt.same_day_host(mt.same_day_property(f, hist.property_versions(t)), hist.host_versions(t))
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    wide = mt.same_day_property(lst.silver_fact_listing(t), _kept(hist.property_versions(t), "property_versions"))
+    wide = mt.same_day_host(wide, _kept(hist.host_versions(t), "host_versions"))
     wide = mt.with_area_code(wide, codes(spark, tables_dir))
-    out = write_and_reread(wide, new_run_dir(spark, "listing_fact_enriched"), partition_by=["month"])
+    # A month's rows gather in few tasks, so each month gets few files.
+    out = write_and_reread(wide.hint("rebalance", "month"), new_run_dir(spark, "listing_fact_enriched"), partition_by=["month"])
     return out.select(*wide.columns)
 
 
@@ -438,3 +443,32 @@ def audit_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: arrival, size, repeats and rows dated outside its month."""
     return file_summary(raw_listing(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- named tables
+def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the raw tables as ``bronze`` and the star schema as ``gold`` tables.
+
+    Each can then be read by its name.  Publishing again replaces every table.
+    Returns one row per table with the rows found under its name.
+    """
+    ct.create_raw_tables(spark, "bronze")
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    published = {
+        ("bronze", "listing"): read_table(spark, tables_dir, LISTING_TABLE),
+        ("bronze", "census_g01_nsw_lga"): read_table(spark, tables_dir, CENSUS_G01_TABLE),
+        ("bronze", "census_g02_nsw_lga"): read_table(spark, tables_dir, CENSUS_G02_TABLE),
+        ("bronze", "nsw_lga_code"): read_table(spark, tables_dir, LGA_CODES_TABLE),
+        ("bronze", "nsw_lga_suburb"): read_table(spark, tables_dir, LGA_SUBURBS_TABLE),
+        ("gold", "g_fact_listing"): lst.gold_fact_listing(lst.silver_fact_listing(t)),
+        ("gold", "g_dim_host"): hist.host_snapshot(t),
+        ("gold", "g_dim_property"): hist.property_snapshot(t),
+        ("gold", "g_dim_lga"): codes(spark, tables_dir),
+        ("gold", "g_dim_suburb"): dim_suburb(spark, tables_dir),
+        ("gold", "g_census_g01"): census_counts(spark, tables_dir),
+        ("gold", "g_census_g02"): census_medians(spark, tables_dir),
+    }
+    for (schema, name), rows in published.items():
+        ct.materialize_table(rows, schema, name)
+    counts = [(schema, name, spark.table(f"{schema}.{name}").count()) for schema, name in published]
+    return spark.createDataFrame(counts, "schema_name string, table_name string, row_count bigint")

@@ -83,22 +83,6 @@ def merge_timestamp(
     return with_validity(merged, key, at)
 
 
-def rebuild_touched(
-    history: DataFrame, applied_rows: DataFrame, batch_keys: DataFrame,
-    key: Sequence[str], at: str, attributes: Sequence[str],
-) -> DataFrame:
-    """Rebuild the versions of the keys a batch touched from all rows applied so far.
-
-    Untouched keys keep their versions as they are; touched keys are rebuilt
-    from scratch, so rows dated before versions already held (late rows, late
-    files) take their proper place.
-    """
-    touched = batch_keys.select(*key).distinct()
-    kept = history.join(touched, list(key), "left_anti")
-    rebuilt = build_history(applied_rows.join(touched, list(key), "left_semi"), key, at, attributes)
-    return kept.unionByName(rebuilt.select(*history.columns))
-
-
 def current_versions(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The open version of each key with its number of versions."""
     w = Window.partitionBy(*key)
@@ -201,11 +185,13 @@ def apply_batch(
     base_cols = [c for c in history.columns if c not in METADATA_COLUMNS]
     touched = late_keys.unionByName(fresh_keys)
     kept = history.join(touched, list(key), "left_anti")
-    rebuilt = build_history(applied_rows.join(late_keys, list(key), "left_semi"), key, at, attributes)
+    # Rows become versions before they meet the keys, so a hot key brings few of them.
+    versions = one_version_per_instant(applied_rows, key, at, attributes)
+    rebuilt = with_validity(versions.join(late_keys, list(key), "left_semi"), key, at)
     extended = with_validity(
         history.join(fresh_keys, list(key), "left_semi").select(*base_cols).unionByName(
-            one_version_per_instant(batch_rows.join(fresh_keys, list(key), "left_semi"), key, at, attributes)
-            .select(*base_cols)
+            one_version_per_instant(batch_rows, key, at, attributes)
+            .join(fresh_keys, list(key), "left_semi").select(*base_cols)
         ),
         key,
         at,

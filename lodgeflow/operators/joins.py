@@ -1,4 +1,4 @@
-"""Joins: size-checked lookup broadcasts and point-in-time history joins."""
+"""Joins to lookups and to histories."""
 
 from __future__ import annotations
 
@@ -7,28 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined with a shuffle instead of a broadcast.
-DEFAULT_BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def small_side(df: DataFrame, row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast only when it provably has at most ``row_limit`` rows.
-
-    The check counts at most ``row_limit + 1`` rows, so it stops early on a big
-    input; beyond the limit the frame is returned unhinted and Spark (with
-    adaptive execution) picks a shuffle join.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
-def lookup_join(
-    df: DataFrame, dim: DataFrame, condition: Column | str | Sequence[str], how: str = "left",
-    row_limit: int = DEFAULT_BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Left join to a lookup, broadcasting it when its size is checked small."""
-    return df.join(small_side(dim, row_limit), condition, how)
+def lookup_join(df: DataFrame, dim: DataFrame, condition: Column | str | Sequence[str], how: str = "left") -> DataFrame:
+    """Left join to a lookup; Spark broadcasts it when its bytes allow."""
+    return df.join(dim, condition, how)
 
 
 def point_in_time_join(

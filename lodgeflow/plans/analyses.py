@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.joins import lookup_join, small_side
+from lodgeflow.operators.joins import lookup_join
 from lodgeflow.operators.stats import correlation
 from lodgeflow.plans.lookups import census_key
 
@@ -22,7 +22,7 @@ def area_revenue(host_mart: DataFrame, codes: DataFrame) -> DataFrame:
         "lga_name", "lga_code", F.upper("lga_name").alias("__name"),
         census_key(F.col("lga_code")).alias("census_key"),
     )
-    return per_area.join(small_side(names), "__name", "inner").drop("__name")
+    return per_area.join(names, "__name", "inner").drop("__name")
 
 
 def lga_revenue_totals(host_mart: DataFrame, codes: DataFrame) -> DataFrame:
@@ -45,12 +45,14 @@ def lga_extremes_demographics(
     """The k highest- and k lowest-revenue areas with mortgage, rent and the
     counts of people aged 20 to 24.  Ranks use unrounded totals; an area in
     both lists appears once per label."""
-    rev = area_revenue(host_mart, codes)
-    top = rev.orderBy(F.col("total_lga_revenue").desc(), F.col("lga_name").asc()).limit(k)
-    last = rev.orderBy(F.col("total_lga_revenue").asc(), F.col("lga_name").asc()).limit(k)
-    labelled = top.withColumn("perform_rank", F.lit("top")).unionByName(
-        last.withColumn("perform_rank", F.lit("last"))
+    # Both rankings run over one row per area, which the code lookup bounds.
+    ranked = area_revenue(host_mart, codes).select(
+        "*",
+        F.row_number().over(Window.orderBy(F.col("total_lga_revenue").desc(), F.col("lga_name").asc())).alias("__top"),
+        F.row_number().over(Window.orderBy(F.col("total_lga_revenue").asc(), F.col("lga_name").asc())).alias("__last"),
     )
+    labels = F.array(F.when(F.col("__top") <= k, F.lit("top")), F.when(F.col("__last") <= k, F.lit("last")))
+    labelled = ranked.select("*", F.explode(F.array_compact(labels)).alias("perform_rank"))
     g02 = medians.select(F.col("lga_code_2016").alias("census_key"), "median_mortgage_repay_monthly", "median_rent_weekly")
     g01 = counts.select(F.col("lga_code_2016").alias("census_key"), "age_20_to_24_male", "age_20_to_24_female")
     out = lookup_join(lookup_join(labelled, g02, "census_key"), g01, "census_key")
@@ -68,7 +70,7 @@ def revenue_age_correlation(host_mart: DataFrame, codes: DataFrame, medians: Dat
         "census_key", F.bround("total_lga_revenue", 0).cast("double").alias("revenue")
     )
     ages = medians.select(F.col("lga_code_2016").alias("census_key"), "median_age_persons")
-    pairs = rev.join(small_side(ages), "census_key", "inner")
+    pairs = rev.join(ages, "census_key", "inner")
     return pairs.agg(correlation("revenue", "median_age_persons").alias("correlation_coefficient"))
 
 
@@ -97,7 +99,7 @@ def multi_listing_hosts(fact: DataFrame, property_history: DataFrame, dim_suburb
         "listing_id", F.upper("listing_neighbourhood").alias("__name")
     ).distinct()
     suburb_areas = dim_suburb.select(F.upper("suburb_name").alias("__name"), "lga_name").distinct()
-    listing_areas = listing_names.join(small_side(suburb_areas), "__name", "inner").select(
+    listing_areas = listing_names.join(suburb_areas, "__name", "inner").select(
         "listing_id", "lga_name"
     ).distinct()
     joined = pairs.join(listing_areas, "listing_id", "left")
@@ -115,7 +117,7 @@ def revenue_vs_mortgage(host_mart: DataFrame, codes: DataFrame, medians: DataFra
     )
     names = codes.select("lga_name", F.upper("lga_name").alias("__name"),
                          census_key(F.col("lga_code")).alias("census_key"))
-    areas = per_area.join(small_side(names), "__name", "inner")
+    areas = per_area.join(names, "__name", "inner")
     mort = medians.select(F.col("lga_code_2016").alias("census_key"), "median_mortgage_repay_monthly")
     out = lookup_join(areas, mort, "census_key")
     return out.select(
@@ -135,10 +137,13 @@ def fanout_join_size(fact: DataFrame, typed_hashed: DataFrame) -> DataFrame:
     host = typed_hashed.select(
         "host_id", "scraped_date", "host_hash", "host_name", "host_since", "host_is_superhost", "host_neighbourhood",
     ).distinct().where(F.col("host_id").isNotNull()).groupBy("host_id").agg(F.count(F.lit(1)).alias("__h"))
-    joined = fact.select("listing_id", "host_id").join(prop, "listing_id", "left").join(host, "host_id", "left")
+    # One row per host and weight meets the hosts, however many rows a host has.
+    weighted = fact.groupBy("listing_id", "host_id").agg(F.count(F.lit(1)).alias("__rows")).join(prop, "listing_id", "left")
+    weighted = weighted.groupBy("host_id", "__p").agg(F.sum("__rows").alias("__rows"))
+    joined = weighted.join(host, "host_id", "left")
     product = F.coalesce(F.col("__p"), F.lit(1)) * F.coalesce(F.col("__h"), F.lit(1))
     return joined.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.coalesce(F.sum(product), F.lit(0)).cast("bigint").alias("joined_rows"),
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum(product * F.col("__rows")), F.lit(0)).cast("bigint").alias("joined_rows"),
         F.max(product).cast("bigint").alias("max_fanout"),
     )

@@ -6,7 +6,7 @@ the histories and every report start from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import (
@@ -71,16 +71,41 @@ def listing_column_medians(typed: DataFrame) -> DataFrame:
     return column_medians(typed, FACT_MEASURES, prefix="median_")
 
 
-def approx_listing_column_medians(typed: DataFrame, relative_error: float = 0.001) -> DataFrame:
-    """One row of approximate medians (Greenwald-Khanna sketches, mergeable
-    across partitions), for inputs too large for exact value maps."""
-    accuracy = int(round(1.0 / relative_error))
-    return typed.agg(
-        *[
-            F.percentile_approx(F.col(m).cast("double"), 0.5, accuracy).alias(f"median_{m}")
-            for m in FACT_MEASURES
-        ]
+def approx_listing_column_medians(typed: DataFrame, buckets_per_unit: int = 100) -> DataFrame:
+    """One row of approximate medians for inputs too large for exact value maps.
+
+    Values are counted in buckets with fixed edges, ``buckets_per_unit`` to each
+    step of e on a logarithmic scale.  The median is the value at its place
+    within the bucket that holds it, so only that bucket's values are told
+    apart.  Counts don't depend on how the input is split, so neither does the
+    result.
+    """
+    value = F.col("m.value")
+    measures = typed.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("name"), F.col(m).cast("double").alias("value")) for m in FACT_MEASURES])).alias("m")
+    ).where(value.isNotNull()).select(
+        "m.*", (F.signum(value) * F.floor(F.log1p(F.abs(value)) * buckets_per_unit)).cast("long").alias("bucket")
     )
+    bucket = _holding_median(measures.groupBy("name", "bucket").count(), "bucket")
+    inside = measures.join(bucket, ["name", "bucket"]).groupBy("name", "value", "before", "total").count()
+    medians = _holding_median(inside, "value").groupBy().pivot("name", list(FACT_MEASURES)).agg(F.first("value"))
+    return medians.select(*[F.col(m).alias(f"median_{m}") for m in FACT_MEASURES])
+
+
+def _holding_median(counts: DataFrame, order: str) -> DataFrame:
+    """For each name the row in whose range, by ``order``, half of all values are reached.
+
+    Rows may come with the values ``before`` them and the ``total``; both are returned.
+    """
+    by_name = Window.partitionBy("name")
+    before = F.sum("count").over(by_name.orderBy(order)) - F.col("count")
+    if "total" in counts.columns:
+        before, total = before + F.col("before"), F.col("total")
+    else:
+        total = F.sum("count").over(by_name)
+    placed = counts.select("name", order, "count", before.alias("before"), total.alias("total"))
+    half = F.ceil(F.col("total") / 2)
+    return placed.where((F.col("before") < half) & (half <= F.col("before") + F.col("count"))).drop("count")
 
 
 FACT_COLUMNS = (

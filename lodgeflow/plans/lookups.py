@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import is_missing, parse_decimal, parse_whole_number, title_label
-from lodgeflow.operators.joins import lookup_join, small_side
+from lodgeflow.operators.joins import lookup_join
 from lodgeflow.operators.stats import fill_missing, fill_statistics, statistics_row
 from lodgeflow.plans.schemas import CENSUS_G01_SEXES, CENSUS_G01_TOPICS, CENSUS_G02_MEASURES
 
@@ -157,14 +157,14 @@ def neighbourhood_mapping_gaps(typed: DataFrame, suburbs: DataFrame, codes: Data
         .where(~F.col("name").isin(*PASSTHROUGH_AREAS))
     )
     host = host.join(
-        small_side(suburbs.select(F.col("suburb_name").alias("name")).distinct()), "name", "left_anti"
+        suburbs.select(F.col("suburb_name").alias("name")).distinct(), "name", "left_anti"
     ).select(F.lit("host_neighbourhood").alias("kind"), "name", "row_count")
     listing = (
         typed.groupBy(F.col("listing_neighbourhood").alias("name")).agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("name") != "Unknown")
     )
     listing = listing.join(
-        small_side(codes.select(F.col("lga_name").alias("name")).distinct()), "name", "left_anti"
+        codes.select(F.col("lga_name").alias("name")).distinct(), "name", "left_anti"
     ).select(F.lit("listing_neighbourhood").alias("kind"), "name", "row_count")
     return host.unionByName(listing)
 
@@ -187,7 +187,7 @@ def host_neighbourhood_lga(typed: DataFrame, dim_suburb: DataFrame) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("match_rows"))
     mapped = names.where(
         F.col("host_neighbourhood").isNotNull() & ~F.col("host_neighbourhood").isin(*PASSTHROUGH_AREAS)
-    ).join(small_side(pairs), "host_neighbourhood", "left").select(
+    ).join(pairs, "host_neighbourhood", "left").select(
         "host_neighbourhood",
         "host_neighbourhood_lga",
         F.coalesce(F.col("match_rows"), F.lit(0)).cast("bigint").alias("match_rows"),

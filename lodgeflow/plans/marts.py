@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import month_label, month_start, pct_change, safe_ratio
-from lodgeflow.operators.joins import point_in_time_join, small_side
+from lodgeflow.operators.joins import point_in_time_join
 from lodgeflow.plans.lookups import PASSTHROUGH_AREAS
 
 PROPERTY_FACT_ATTRIBUTES = ("listing_neighbourhood", "property_type", "room_type", "accommodates", "has_availability")
@@ -148,7 +148,7 @@ def host_area_rows(rows: DataFrame, dim_suburb: DataFrame) -> DataFrame:
     two areas counts the row more than once), else NULL.  The suburb lookup
     is of fixed size and broadcast after a size check.
     """
-    suburbs = small_side(dim_suburb.select(F.col("suburb_name").alias("__suburb"), F.col("lga_name").alias("__lga")))
+    suburbs = dim_suburb.select(F.col("suburb_name").alias("__suburb"), F.col("lga_name").alias("__lga"))
     hn = F.col("host_neighbourhood")
     cond = (hn == F.col("__suburb")) & ~hn.isin(*PASSTHROUGH_AREAS)
     joined = rows.join(suburbs, cond, "left")
@@ -176,6 +176,6 @@ def mart_host_neighbourhood(rows: DataFrame, dim_suburb: DataFrame) -> DataFrame
 def with_area_code(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the area code whose title-cased name equals the listing neighbourhood,
     and the scrape month."""
-    dim = small_side(codes.select(F.col("lga_name").alias("__lga_name"), F.col("lga_code")))
+    dim = codes.select(F.col("lga_name").alias("__lga_name"), F.col("lga_code"))
     joined = rows.join(dim, rows["listing_neighbourhood"] == dim["__lga_name"], "left").drop("__lga_name")
     return joined.withColumn("month", month_start("scraped_date"))

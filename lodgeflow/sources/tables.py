@@ -17,17 +17,3 @@ CENSUS_G02_TABLE = "census_g02"
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than cores.
-
-    A small table stored as one file with few row groups scans in a task or
-    two, leaving the regular-expression typing on one core; a round-robin
-    repartition spreads it.  A large input already has many more splits than
-    cores and is returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -7,6 +7,7 @@ it, which cuts the lineage and lets a failed step be retried from its inputs.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable
@@ -19,11 +20,19 @@ from lodgeflow.plans import history as hist
 from lodgeflow.plans import listing as lst
 from lodgeflow.plans import lookups as lk
 from lodgeflow.plans import marts as mt
-from lodgeflow.sources.filesystem import _fs
-from lodgeflow.sources.landed_files import load_listing_files, load_lookup_files
+from lodgeflow.plans.schemas import text_schema
+from lodgeflow.sources.filesystem import _fs, list_files
+from lodgeflow.sources.landed_files import (
+    LOOKUP_FILES,
+    archive_files,
+    load_lookup_files,
+    month_files,
+    read_bronze_listing,
+    write_listing_files,
+)
 
 BRONZE_LISTING_TABLE = "listing"
-CURRENT_BUILD_FILE = "CURRENT"
+PUBLISHED_DIR = "published"
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -31,24 +40,59 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish_build(spark: SparkSession, warehouse_dir: str, build_id: str) -> None:
-    """Point the warehouse at a completed build by rewriting its CURRENT file."""
-    p, fs = _fs(spark, os.path.join(warehouse_dir, CURRENT_BUILD_FILE))
-    out = fs.create(p, True)
-    out.write(bytearray(build_id.encode("utf-8")))
+def publish_build(spark: SparkSession, warehouse_dir: str, build: dict) -> None:
+    """Make a completed build the current one.
+
+    Its description is written aside and then renamed to the next number, so
+    readers see the old build or the new one, never a part.
+    """
+    folder = os.path.join(warehouse_dir, PUBLISHED_DIR)
+    number = max(_published(spark, folder), default=0) + 1
+    aside, fs = _fs(spark, os.path.join(folder, f"_{build['id']}"))
+    out = fs.create(aside, True)
+    out.write(bytearray(json.dumps(build).encode("utf-8")))
     out.close()
+    if not fs.rename(aside, _fs(spark, os.path.join(folder, f"{number:08d}.json"))[0]):
+        raise OSError(f"could not publish build {build['id']}")
+
+
+def _published(spark: SparkSession, folder: str) -> list[int]:
+    path, fs = _fs(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json") and not name.startswith(("_", "."))]
+
+
+def published_build(spark: SparkSession, warehouse_dir: str) -> dict | None:
+    """The current build: its ``id`` and the load that holds each listing file and lookup table."""
+    folder = os.path.join(warehouse_dir, PUBLISHED_DIR)
+    numbers = _published(spark, folder)
+    if not numbers:
+        return None
+    text = spark.read.option("wholetext", True).text(os.path.join(folder, f"{max(numbers):08d}.json"))
+    return json.loads(text.first()[0])
 
 
 def current_build(spark: SparkSession, warehouse_dir: str) -> str | None:
     """Folder of the published build, or None before the first publish."""
-    p, fs = _fs(spark, os.path.join(warehouse_dir, CURRENT_BUILD_FILE))
-    if not fs.exists(p):
-        return None
-    build_id = spark.read.text(p.toString()).first()[0].strip()
-    return os.path.join(warehouse_dir, "builds", build_id)
+    build = published_build(spark, warehouse_dir)
+    return build and os.path.join(warehouse_dir, "builds", build["id"])
+
+
+def published_listing(spark: SparkSession, warehouse_dir: str, build: dict) -> DataFrame:
+    """The raw listing rows of a build: each file's from the load that brought it last."""
+    files_by_load: dict[str, list[str]] = {}
+    for name, load in build["listing"].items():
+        files_by_load.setdefault(load, []).append(name)
+    rows = read_bronze_listing(spark, os.path.join(warehouse_dir, "bronze", "none"))
+    for load, names in sorted(files_by_load.items()):
+        loaded = read_bronze_listing(spark, os.path.join(warehouse_dir, "bronze", load, BRONZE_LISTING_TABLE))
+        rows = rows.union(loaded.where(F.col("source_file").isin(names)))
+    return rows
 
 
 def build_models(
@@ -66,7 +110,7 @@ def build_models(
         built.append((layer, name, table))
         return table
 
-    typed = lst.typed_listing(raw_listing, with_hashes=True)
+    typed = _write(lst.typed_listing(raw_listing, with_hashes=True), os.path.join(out_dir, "steps", "typed_listing"))
     fact = put("silver", "silver_fact_listing", lst.silver_fact_listing(typed))
     codes = put("silver", "silver_lga_code", lk.silver_lga_code(raw_codes))
     suburbs = put("silver", "silver_lga_suburb", lk.silver_lga_suburb(raw_suburbs))
@@ -75,9 +119,9 @@ def build_models(
     host = put("history", "host_snapshot", hist.host_snapshot(typed))
     prop = put("history", "property_snapshot", hist.property_snapshot(typed))
     put("history", "neighbourhood_snapshot", hist.neighbourhood_snapshot(typed))
-    put("gold", "gold_fact_listing", lst.gold_fact_listing(fact), partition_by="month")
+    put("gold", "gold_fact_listing", lst.gold_fact_listing(fact).hint("rebalance", "month"), partition_by="month")
     dim = put("gold", "gold_dim_suburb", lk.gold_dim_suburb(suburbs, codes))
-    rows = mt.mart_rows(fact, prop, host)
+    rows = _write(mt.mart_rows(fact, prop, host), os.path.join(out_dir, "steps", "mart_rows"))
     put("mart", "mart_listing_neighbourhood", mt.mart_listing_neighbourhood(rows))
     put("mart", "mart_property_type", mt.mart_property_type(rows))
     put("mart", "mart_host_neighbourhood", mt.mart_host_neighbourhood(rows, dim))
@@ -88,29 +132,40 @@ def refresh_warehouse(spark: SparkSession, landing_dir: str, lookup_dir: str, wa
     """Load every landed file and lookup, build all models into a new build
     folder and publish it only when every model succeeded.
 
-    A failure leaves the previously published build in place.  With no new
-    files a rerun rebuilds the same tables.  Returns one row per table with
-    its layer and row count.
+    New files are loaded beside those of earlier builds, so a failure leaves
+    every published table as it was, raw ones included, and the files where
+    they landed.  With no new files a rerun rebuilds the same tables.  Returns
+    one row per table with its layer and row count.
     """
-    bronze_listing = load_listing_files(
-        spark, landing_dir, os.path.join(warehouse_dir, "bronze", BRONZE_LISTING_TABLE)
-    )
-    lookups = load_lookup_files(spark, lookup_dir, os.path.join(warehouse_dir, "bronze"))
-    bronze = os.path.join(warehouse_dir, "bronze")
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(bronze, name))
-
     build_id = uuid.uuid4().hex
+    before = published_build(spark, warehouse_dir) or {"listing": {}, "lookups": {}}
+    load_dir = os.path.join(warehouse_dir, "bronze", build_id)
+    files = month_files(list_files(spark, landing_dir, "*.csv"), None, None)
+    write_listing_files(spark, files, os.path.join(load_dir, BRONZE_LISTING_TABLE))
+    load_lookup_files(spark, lookup_dir, load_dir)
+    landed = {f.name for f in list_files(spark, lookup_dir, "*.csv")}
+    build = {
+        "id": build_id,
+        "listing": before["listing"] | {f.name: build_id for f in files},
+        "lookups": {
+            table: build_id if f"{stem}.csv" in landed else before["lookups"].get(table, build_id)
+            for stem, table, _ in LOOKUP_FILES
+        },
+    }
+    listing = published_listing(spark, warehouse_dir, build)
+    lookups = {
+        table: spark.read.schema(text_schema(columns)).parquet(os.path.join(warehouse_dir, "bronze", build["lookups"][table], table))
+        for _, table, columns in LOOKUP_FILES
+    }
     built = build_models(
-        spark, bronze_listing, read("nsw_lga_code"), read("nsw_lga_suburb"),
-        read("census_g01_nsw_lga"), read("census_g02_nsw_lga"),
+        spark, listing, lookups["nsw_lga_code"], lookups["nsw_lga_suburb"],
+        lookups["census_g01_nsw_lga"], lookups["census_g02_nsw_lga"],
         os.path.join(warehouse_dir, "builds", build_id),
     )
-    publish_build(spark, warehouse_dir, build_id)
-    counts = [("bronze", BRONZE_LISTING_TABLE, bronze_listing.count())]
-    counts += [("bronze", r["table_name"], r["row_count"]) for r in lookups.collect()]
-    counts += [(layer, name, table.count()) for layer, name, table in built]
+    publish_build(spark, warehouse_dir, build)
+    archive_files(spark, files, landing_dir)
+    bronze = [("bronze", BRONZE_LISTING_TABLE, listing), *(("bronze", name, table) for name, table in lookups.items())]
+    counts = [(layer, name, table.count()) for layer, name, table in bronze + built]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
@@ -162,7 +217,7 @@ def late_month_rebuild(spark: SparkSession, raw: DataFrame, state_dir: str) -> D
     """Host history after applying the files in landing order (the October
     file lands after November's), rebuilding hosts touched by late rows."""
     host, _ = apply_files_in_order(spark, raw, file_order(raw), state_dir, with_property=False)
-    return host
+    return hist.host_snapshot(lst.typed_listing(raw, with_hashes=True)) if host is None else host
 
 
 def backfill_months(

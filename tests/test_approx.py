@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lodgeflow import jobs
+from lodgeflow.plans.listing import approx_listing_column_medians
 from lodgeflow.plans.schemas import FACT_MEASURES
 
 
@@ -43,3 +44,10 @@ def test_mart_median_rank_and_other_columns_exact(spark, sf001):
     checked = approx.join(prices, key, "left").collect()
     for r in checked:
         assert rank_ok(r.prices or [], r.median_price_active), (r.listing_neighbourhood, r.month_year)
+
+
+def test_column_medians_do_not_depend_on_the_split(spark, sf001):
+    typed = jobs.typed(spark, sf001).withColumn("price", F.col("price") * F.rand(7))
+    kept = typed.select(*FACT_MEASURES).persist()
+    assert len({approx_listing_column_medians(kept.repartition(n)).first() for n in (1, 3, 40)}) == 1
+    kept.unpersist()

@@ -17,7 +17,7 @@ from lodgeflow.plans import marts as mt
 from lodgeflow.sources.tables import read_table
 from tests import worked_example as ex
 from tests.compare import normalise
-from tests.landing import write_csv
+from tests.landing import listing_row, write_csv
 
 
 def land_example(spark, root):
@@ -47,12 +47,19 @@ def test_refresh_publishes_only_complete_builds(spark, monkeypatch):
         raise RuntimeError("model failed")
 
     monkeypatch.setattr(mt, "mart_host_neighbourhood", broken)
+    late = os.path.join(landing, "05_2021.csv")
+    write_csv(late, [listing_row("77", "2021-05-10")])
     with pytest.raises(RuntimeError):
         wh.refresh_warehouse(spark, landing, lookups, warehouse)
+    # Nothing published has changed, raw rows included, and the new file waits for the next run.
     assert wh.current_build(spark, warehouse) == published
+    build = wh.published_build(spark, warehouse)
+    assert wh.published_listing(spark, warehouse, build).count() == 7 and os.path.exists(late)
     monkeypatch.undo()
     again = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, landing, lookups, warehouse).collect()}
-    assert again == counts
+    assert again["listing"] == 8 and again["silver_fact_listing"] == 6
+    rerun = {r.table_name: r.row_count for r in wh.refresh_warehouse(spark, landing, lookups, warehouse).collect()}
+    assert rerun == again
 
 
 def test_backfill_with_a_rerun_month_equals_one_shot(spark, sf0001):
