@@ -29,7 +29,10 @@ from lodgeflow.llm.words import text_pieces
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Words whose tokens an encoder remembers; later words are encoded each time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+
+# Texts whose tokens a task holds at once.
+TEXTS_AT_ONCE = 256
 
 
 def byte_characters() -> dict[int, str]:
@@ -234,8 +237,8 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(tokenizer_path)
         encoder, decoder = Encoder(vocab), Decoder(vocab)
-        for batch in batches:
-            ids = [b"".join(encoder.encode(text.as_py())) for text in batch]
+        for texts in (batch[i: i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
+            ids = [b"".join(encoder.encode(text.as_py())) for text in texts]
             yield pa.StructArray.from_arrays([
                 pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                 pa.array(["".join(decoder.decode([i])) for i in ids], pa.string()),

@@ -143,7 +143,10 @@ def repeated_passages(
     ``start_word`` on, counted from 0, repeat the passage that begins at word
     ``first_start_word`` of ``first_id``, with at least ``similarity`` of them
     equal.  Documents are ordered by id.  A passage can have rows for several
-    earlier documents when none of them holds all of its seeds first.
+    earlier documents when none of them holds all of its seeds first.  Words are
+    compared by one byte of their hashes, so one of 256 changed words counts as
+    equal.  A run of one short phrase is looked for only where its first
+    document begins to repeat it, and may be missed elsewhere.
 
     Null and empty texts and rows without an id give nothing; neither do
     repeats within one document, or rows that share an id.  Other columns are
@@ -346,9 +349,28 @@ def align(words: np.ndarray, first_words: np.ndarray, starts: list[int], first_s
         gained = np.cumsum(_equal(words, first_words, span, span - old)) - np.cumsum(_equal(words, first_words, span, span - new))
         turn = low + (int(np.argmax(gained)) + 1 if len(gained) and gained.max() > 0 else 0)
         partner[turn:] = at[turn:] - new
+    # Beyond the last seed on either side, too few words are left for another one.
+    for side in (at[starts[-1]:], at[: starts[0] + SEED_WORDS][::-1]):
+        partner[side] = _drifted(words, first_words, side, partner[side])
     return _equal(words, first_words, at, partner), partner
 
 
+def _drifted(words: np.ndarray, first_words: np.ndarray, at: np.ndarray, partner: np.ndarray) -> np.ndarray:
+    """Partners for the words from a stretch outwards, after the change of shift that makes most of them equal.
+
+    The shift stays unless a change makes as many more words equal as a seed has.
+    """
+    stay = np.cumsum(_equal(words, first_words, at, partner))
+    most, best = stay[-1] + SEED_WORDS - 1, partner
+    for drift in (-3, -2, -1, 1, 2, 3):
+        turned = np.cumsum(_equal(words, first_words, at, partner + drift))
+        equal = stay + turned[-1] - turned
+        if equal.max() > most:
+            turn = int(np.argmax(equal)) + 1
+            most, best = equal.max(), np.concatenate([partner[:turn], partner[turn:] + drift])
+    return best
+
+
 def _equal(words: np.ndarray, first_words: np.ndarray, at: np.ndarray, partner: np.ndarray) -> np.ndarray:
     inside = (partner >= 0) & (partner < len(first_words))
     equal = np.zeros(len(at), bool)
