@@ -426,9 +426,11 @@ def without_repeats(
         ], pa.string())
 
     joined = docs.join(cuts, F.col(id_col).cast("long") == F.col("__doc"), "left")
-    changed = joined.where("__cuts IS NOT NULL").withColumn(text_col, cut(F.col(text_col).cast("string"), F.col("__cuts")))
-    kept = joined.where("__cuts IS NULL").select(*docs.columns)
-    return kept.union(changed.where(F.length(text_col) > 0).select(*docs.columns))
+    lost = F.col("__cuts").isNotNull()
+    # Only texts that lose words go through Python.
+    left = cut(F.when(lost, F.col(text_col).cast("string")), F.col("__cuts"))
+    kept = joined.withColumn("__left", left).where(~lost | (F.length("__left") > 0))
+    return kept.withColumn(text_col, F.coalesce("__left", text_col)).select(*docs.columns)
 
 
 def remove_words(text: str, spans: list[tuple[int, int]]) -> str:
