@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.histogram import boundaries
-from lodgeflow.llm.tables import stored
+from lodgeflow.llm.tables import dealt, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -117,5 +117,5 @@ def mixed_copies(
     taken = mix(docs, weights, most_copies, id_col, text_col, source_col).where("copies > 0").select(
         F.col(id_col).alias("__id"), F.col("finish").alias("__finish"), F.col("round").alias("__round"), F.col("copies").alias("__copies")
     )
-    copies = docs.join(taken, F.col(id_col) == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
+    copies = docs.join(dealt(taken), F.col(id_col) == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     return copies.orderBy(F.col("__finish") + F.col("__copy") * F.col("__round"), "__id").select(*docs.columns)

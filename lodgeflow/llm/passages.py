@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.tables import stored
+from lodgeflow.llm.tables import dealt, stored
 from lodgeflow.llm.words import text_pieces
 
 SEED_WORDS = 5
@@ -164,7 +164,7 @@ def repeated_passages(
         F.min_by("at", F.when(F.col("first"), F.col("doc"))).alias("first_at"),
     )
     first = stored(first.where("first_doc < last_doc").drop("last_doc"), "passage_seeds")
-    matches = placed.join(first, "seed").where("doc > first_doc").select(
+    matches = placed.join(dealt(first), "seed").where("doc > first_doc").select(
         "doc", "first_doc", "at", "first_at", F.col("repeated").cast("int")
     )
     # A document's matches are as many as its own seeds at most.
@@ -175,8 +175,8 @@ def repeated_passages(
     )
     words = known.select("doc", "words")
     there = words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words"))
-    with_first = stored(chains.join(there, "first_doc").withColumn("first_words", _part("first_words", "first_starts")), "passage_pairs")
-    both = with_first.join(words, "doc").withColumn("words", _part("words", "starts"))
+    with_first = stored(dealt(chains).join(there, "first_doc").withColumn("first_words", _part("first_words", "first_starts")), "passage_pairs")
+    both = dealt(with_first).join(words, "doc").withColumn("words", _part("words", "starts"))
     found = both.select("doc", "first_doc", "starts", "first_starts", "ends", "words", "first_words").mapInArrow(
         _aligned(min_words, similarity),
         "doc long, start_word int, n_words int, first_id long, first_start_word int, similarity double",
@@ -425,7 +425,7 @@ def without_repeats(
             for text, found in zip(texts.to_pylist(), spans.to_pylist())
         ], pa.string())
 
-    joined = docs.join(cuts, F.col(id_col).cast("long") == F.col("__doc"), "left")
+    joined = docs.join(dealt(cuts), F.col(id_col).cast("long") == F.col("__doc"), "left")
     lost = F.col("__cuts").isNotNull()
     # Only texts that lose words go through Python.
     left = cut(F.when(lost, F.col(text_col).cast("string")), F.col("__cuts"))

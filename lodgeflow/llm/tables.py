@@ -23,6 +23,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_and_reread(df, new_run_dir(df.sparkSession, name))
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """The same rows, to be joined by dealing both sides out by key.
+
+    For a side that grows with the documents: without this, Spark sends it
+    whole to every executor while it is small, and the plan changes once it is
+    not.
+    """
+    return df.hint("merge")
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks to deal compute-heavy rows to: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
