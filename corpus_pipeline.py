@@ -17,7 +17,7 @@ from lodgeflow.llm.mixing import mixed_copies
 from lodgeflow.llm.passages import repeated_passages, without_repeats
 from lodgeflow.llm.queries import SOURCE_WEIGHTS, tokenizer_path
 from lodgeflow.llm.simhash import near_duplicates
-from lodgeflow.llm.tables import read_table, stored
+from lodgeflow.llm.tables import dealt, read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dealt(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
