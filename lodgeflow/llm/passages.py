@@ -1,10 +1,11 @@
 """Passages that documents repeat, found by chaining shared word sequences.
 
-Every document gives seeds: hashes of a few successive words, chosen so that
-any long enough run of words holds one whichever document it stands in.  A seed
-matches its first document.  Matches of two documents that keep their order are
-chained, with a cost for gaps, and each chain is aligned word by word, so a
-passage is found with some of its words changed, added or left out.
+Every few successive words of a document are a seed, which matches the first
+document that has it.  Longer runs of words are matched in the same way, as
+their first document can be another one than that of the seeds in them.
+Matches of two documents that keep their order are chained, with a cost for
+gaps, and each chain is aligned word by word, so a passage is found with some
+of its words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -14,22 +15,32 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.tables import dealt, stored
+from lodgeflow.llm.tables import dealt, parallelism, stored
 from lodgeflow.llm.words import text_pieces
 
 SEED_WORDS = 5
 
-# One seed at least is chosen among so many successive ones; a power of two.
+# Of a phrase that a document repeats over and over, each seed is enough once in so many words.
 WINDOW = 16
 
-# A run of this many equal words always holds a common seed.
-SURE_WORDS = SEED_WORDS + WINDOW - 1
+# Equal words in a row that are matched as a whole, besides runs as long as a passage.
+RUN_WORDS = 20
 
-# Matches with the same shift stand no farther apart where a single word differs.
-STEP_WORDS = WINDOW + SEED_WORDS + 1
+# Matches with the same shift that stand no farther apart form one stretch.
+STEP_WORDS = 22
+
+# A chain from its first match to its last has so many words at least.
+CHAIN_WORDS = 10
+
+# Seeds that a task sorts at once, and those that are packed together before they are dealt out.
+PART_SEEDS = 1 << 22
+PACK_SEEDS = 1 << 21
+
+# Bytes kept of a seed's hash; the part that it is dealt to tells more of it.
+_HASH_BYTES = 6
 
 # Words between two stretches of one chain, and what each costs beside a matched word.
 GAP_WORDS = 2 * WINDOW
@@ -78,60 +89,151 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen seeds of a word sequence and their positions.
-
-    A seed is chosen when it is the least in some window of successive ones.
-    Where a phrase is repeated over and over, each seed is enough once a window.
-    """
+    """The seeds of a word sequence and their positions."""
     count = len(words) - SEED_WORDS + 1
-    if count < WINDOW:
+    if count < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     mixed = np.zeros(count, np.uint64)
     for i in range(SEED_WORDS):
         mixed = mixed * _PRIME + words[i: i + count]
     mixed = _mixed(mixed)
-    least = _over_window(mixed, np.minimum)
-    ends = np.zeros(WINDOW - 1, np.uint64)
-    chosen = mixed == _over_window(np.concatenate([ends, least, ends]), np.maximum)
-    at = np.flatnonzero(chosen)
-    at = np.sort(at[np.unique(mixed[at] + (at // WINDOW).astype(np.uint64) * _MIX, return_index=True)[1]])
+    at = np.arange(count)
+    if len(np.unique(mixed)) < count:
+        at = np.sort(np.unique(mixed + (at // WINDOW).astype(np.uint64) * _MIX, return_index=True)[1])
     return mixed[at], at
 
 
-def _over_window(values: np.ndarray, best: np.ufunc) -> np.ndarray:
-    width = 1
-    while width < WINDOW:
-        values = best(values[:-width], values[width:])
-        width *= 2
-    return values
+def word_codes(text: Column) -> Column:
+    """Two bytes of each word's hash, as the strings of bytes ``words`` and ``more``."""
+
+    @F.arrow_udf("words binary, more binary")
+    def run(texts: pa.Array) -> pa.Array:
+        codes = [(word_hashes(text.as_py()) >> np.uint64(48)).astype("<u2").view(np.uint8) for text in texts]
+        parts = [pa.array([code[i::2].tobytes() for code in codes], pa.binary()) for i in (1, 0)]
+        return pa.StructArray.from_arrays(parts, ["words", "more"])
+
+    return run(text.cast("string"))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The steps between values, byte by byte, so that small ones compress well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
+def _packs(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Hashes with their documents and positions, one pack for each part that they are dealt to."""
+    part = (hashes % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    kept = (hashes // np.uint64(parts)).astype("<u8")
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        rows = order[cuts[i]: cuts[i + 1]]
+        short = kept[rows].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
+        yield i, short.tobytes(), _planes(doc[rows].astype(np.int64)), _planes(at[rows].astype(np.int32))
+
+
+_PACK = "part int, hashes binary, docs binary, places binary"
+_PACK_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+_CHAIN = "doc long, first_doc long, starts array<int>, first_starts array<int>, ends array<int>"
+_CHAIN_TYPES = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3]
+_CHAIN_NAMES = ["doc", "first_doc", "starts", "first_starts", "ends"]
+
+
+def _seed_packs(parts: int):
+    """Turns documents' word codes into packs of seeds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for doc, high, low in zip(*(column.to_pylist() for column in batch.columns)):
+                codes = np.frombuffer(high, np.uint8).astype(np.uint64) << np.uint64(8) | np.frombuffer(low, np.uint8)
+                found, at = seeds(_mixed(codes + np.uint64(1)))
+                held.append((found, np.full(len(found), doc), at))
+                size += len(found)
+                if size >= PACK_SEEDS:
+                    yield packed(held)
+                    held, size = [], 0
+        if held:
+            yield packed(held)
+
+    def packed(held: list) -> pa.RecordBatch:
+        columns = zip(*_packs(*map(np.concatenate, zip(*held)), parts))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PACK_TYPES)], names=["part", "hashes", "docs", "places"])
+
+    return run
 
 
-def profile(text: Column, min_words: int) -> Column:
-    """A struct of the text's ``words``, one byte of each word's hash, and its ``seeds``.
+def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns the packs of one part into a match with the first document for each hash that several documents have.
 
-    Texts of fewer than ``min_words`` words have no seeds.
+    The first document's own places are among them.
     """
+    hashes, docs, places = [], [], []
+    for batch in batches:
+        for short, doc, at in zip(*(column.to_pylist() for column in batch.columns)):
+            wide = np.zeros((len(short) // _HASH_BYTES, 8), np.uint8)
+            wide[:, :_HASH_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, _HASH_BYTES)
+            hashes.append(wide.view("<u8").ravel())
+            docs.append(_from_planes(doc, np.int64))
+            places.append(_from_planes(at, np.int32))
+    if not hashes:
+        return
+    seed, doc, at = map(np.concatenate, (hashes, docs, places))
+    del hashes, docs, places
+    order = np.argsort(seed, kind="stable")
+    seed = seed[order]
+    alone = np.append(True, seed[1:] != seed[:-1]) & np.append(seed[1:] != seed[:-1], True)
+    order, seed = order[~alone], seed[~alone]
+    doc, at = doc[order], at[order]
+    order = np.lexsort((at, doc, seed))
+    seed, doc, at = seed[order], doc[order], at[order]
+    begin = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
+    count = np.diff(np.append(begin, len(seed)))
+    first = np.repeat(begin, count)
+    shared = np.repeat(doc[begin] != doc[begin + count - 1], count)
+    again = np.append(False, (seed[1:] == seed[:-1]) & (doc[1:] == doc[:-1]))[: len(seed)]
+    repeated = again | np.append(again[1:], False)[: len(seed)]
+    columns = [x[shared] for x in (doc, doc[first], at, at[first], repeated.astype(np.int32))]
+    for i in range(0, len(columns[0]), 1 << 16):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c[i: i + (1 << 16)]) for c in columns], names=["doc", "first_doc", "at", "first_at", "repeated"]
+        )
 
-    @F.arrow_udf("words binary, seeds array<struct<seed: long, at: int, first: boolean, repeated: boolean>>")
-    def run(texts: pa.Array) -> pa.Array:
-        words, found, places, firsts, repeats, ends = [], [], [], [], [], [0]
-        for text in texts:
-            hashes = word_hashes(text.as_py())
-            words.append((hashes >> np.uint64(56)).astype(np.uint8).tobytes())
-            seed, at = seeds(hashes) if len(hashes) >= min_words else seeds(hashes[:0])
-            _, earliest, which, count = np.unique(seed, return_index=True, return_inverse=True, return_counts=True)
-            first = np.zeros(len(seed), bool)
-            first[earliest] = True
-            found.append(seed.view(np.int64))
-            places.append(at.astype(np.int32))
-            firsts.append(first)
-            repeats.append(count[which] > 1)
-            ends.append(ends[-1] + len(seed))
-        parts = [pa.array(np.concatenate(x)) for x in (found, places, firsts, repeats)]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(parts, ["seed", "at", "first", "repeated"]))
-        return pa.StructArray.from_arrays([pa.array(words, pa.binary()), lists], ["words", "seeds"])
 
-    return run(text.cast("string"))
+def _matches(packs: DataFrame, parts: int) -> DataFrame:
+    """Matches with first documents, ordered by document."""
+    dealt_out = packs.repartitionById(parts, F.col("part")).select("hashes", "docs", "places")
+    found = dealt_out.mapInArrow(_first_holders, "doc long, first_doc long, at int, first_at int, repeated int")
+    # A document's matches are as many as its own words at most.
+    return found.repartition("doc").sortWithinPartitions("doc")
+
+
+def shared_runs(
+    doc: np.ndarray, first_doc: np.ndarray, at: np.ndarray, first_at: np.ndarray, words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``words`` words whose every seed is shared, with their documents and positions.
+
+    Matches are ordered by document and position.  Equal seeds have the same
+    first place, so equal runs have the same hash.
+    """
+    count = words - SEED_WORDS + 1
+    if len(doc) < count:
+        return np.empty(0, np.uint64), doc[:0], at[:0]
+    mixed = _mixed(_mixed(first_doc.astype(np.uint64)) + first_at.astype(np.uint64))
+    width = 1
+    while width < count:
+        step = min(width, count - width)
+        mixed = _mixed(mixed[:-step] * _PRIME + mixed[step:])
+        width += step
+    last = count - 1
+    whole = (doc[last:] == doc[: len(doc) - last]) & (at[last:] - at[: len(at) - last] == last)
+    return mixed[whole] + np.uint64(words), doc[: len(whole)][whole], at[: len(whole)][whole]
 
 
 def repeated_passages(
@@ -143,10 +245,14 @@ def repeated_passages(
     ``start_word`` on, counted from 0, repeat the passage that begins at word
     ``first_start_word`` of ``first_id``, with at least ``similarity`` of them
     equal.  Documents are ordered by id.  A passage can have rows for several
-    earlier documents when none of them holds all of its seeds first.  Words are
-    compared by one byte of their hashes, so one of 256 changed words counts as
-    equal.  A run of one short phrase is looked for only where its first
-    document begins to repeat it, and may be missed elsewhere.
+    earlier documents; one that lies inside another passage of its document
+    has none.  An exact repeat is found whichever documents hold parts of it.
+    A changed one is found by the words between its changes, for which another
+    document can come first, so some of those with changes in every few words
+    are missed.  Words are compared by one byte of their hashes, so one of 256
+    changed words counts as equal.  A run of one short phrase is looked for
+    only where its first document begins to repeat it, and may be missed
+    elsewhere.
 
     Null and empty texts and rows without an id give nothing; neither do
     repeats within one document, or rows that share an id.  Other columns are
@@ -154,25 +260,23 @@ def repeated_passages(
     """
     known = stored(
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("doc"), profile(F.col(text_col), min_words).alias("p"))
-        .select("doc", "p.words", "p.seeds").where(F.size("seeds") > 0),
-        "passage_profiles",
-    )
-    placed = known.select("doc", F.inline("seeds"))
-    first = placed.groupBy("seed").agg(
-        F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
-        F.min_by("at", F.when(F.col("first"), F.col("doc"))).alias("first_at"),
-    )
-    first = stored(first.where("first_doc < last_doc").drop("last_doc"), "passage_seeds")
-    matches = placed.join(dealt(first), "seed").where("doc > first_doc").select(
-        "doc", "first_doc", "at", "first_at", F.col("repeated").cast("int")
+        .select(F.col(id_col).cast("long").alias("doc"), word_codes(F.col(text_col)).alias("w"))
+        .select("doc", "w.*").where(F.length("words") >= min_words),
+        "passage_words",
     )
-    # A document's matches are as many as its own seeds at most.
-    ordered = matches.repartition("doc").sortWithinPartitions("doc", "first_doc", "at")
-    chains = stored(
-        ordered.mapInArrow(_chained(min_words), "doc long, first_doc long, starts array<int>, first_starts array<int>, ends array<int>"),
-        "passage_chains",
+    total = known.agg(F.sum(F.length("words"))).first()[0] or 0
+    parts = max(parallelism(docs.sparkSession), -(-total // PART_SEEDS))
+    by_seed = stored(
+        _matches(known.select("doc", "words", "more").mapInArrow(_seed_packs(parts), _PACK), parts)
+        .mapInArrow(_chained(SEED_WORDS, min_words, parts), f"{_CHAIN}, {_PACK}, run_words int"),
+        "passage_seed_chains",
     )
+    chains = by_seed.where("doc IS NOT NULL").select(*_CHAIN_NAMES)
+    runs = by_seed.where("part IS NOT NULL")
+    for length in _run_lengths(min_words):
+        longer = _matches(runs.where(F.col("run_words") == length).select("part", "hashes", "docs", "places"), parts)
+        chains = chains.unionByName(longer.mapInArrow(_chained(length, min_words), f"{_CHAIN}, {_PACK}, run_words int").select(*_CHAIN_NAMES))
+    chains = stored(_without_inner_runs(chains), "passage_chains")
     words = known.select("doc", "words")
     there = words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words"))
     with_first = stored(dealt(chains).join(there, "first_doc").withColumn("first_words", _part("first_words", "first_starts")), "passage_pairs")
@@ -184,6 +288,20 @@ def repeated_passages(
     return found.withColumnRenamed("doc", id_col)
 
 
+def _run_lengths(min_words: int) -> list[int]:
+    return sorted({length for length in (RUN_WORDS,) if SEED_WORDS < length <= min_words})
+
+
+def _without_inner_runs(chains: DataFrame) -> DataFrame:
+    """The chains but for those inside a single stretch of the same two documents and shift."""
+    start, end = F.element_at("starts", 1), F.element_at("ends", -1)
+    one = F.size("starts") == 1
+    same = Window.partitionBy("doc", "first_doc", start - F.element_at("first_starts", 1))
+    before = same.orderBy(start, F.desc(end), F.size("starts")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max(F.when(one, end)).over(before), F.lit(-1))
+    return chains.withColumn("reached", reached).where(~one | (F.col("reached") < end)).drop("reached")
+
+
 def _part(words: str, starts: str) -> Column:
     """The words around a chain: from MARGIN before its first match to MARGIN after its last."""
     begin = F.greatest(F.element_at(starts, 1) - MARGIN, F.lit(0))
@@ -191,14 +309,14 @@ def _part(words: str, starts: str) -> Column:
     return F.substring(F.col(words), begin + 1, end - begin)
 
 
-def _chained(min_words: int):
-    """Turns matches, ordered by document, into chains that may belong to a long enough passage.
+def _chained(words: int, min_words: int, parts: int = 0):
+    """Turns matches of ``words`` words, ordered by document, into chains that may belong to a long enough passage.
 
-    A chain misses at most the words of one seed's window at either end.  Where
-    a document repeats a phrase over and over, its seeds all match one place,
-    so a chain with such a seed is kept however short it is.
+    With ``parts``, packs of the longer runs whose seeds are all shared follow.
+    Where a document repeats a phrase over and over, its seeds all match one
+    place, so a chain with such a seed is kept however short it is.
     """
-    least = max(SEED_WORDS, min_words - 2 * SURE_WORDS)
+    least = min(CHAIN_WORDS, min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -208,59 +326,76 @@ def _chained(min_words: int):
             # The last document may go on in the next batch.
             done = int(np.searchsorted(held[0], held[0, -1])) if held.shape[1] else 0
             if done:
-                yield chains(held[:, :done])
+                yield from found(held[:, :done])
                 held = held[:, done:]
         if held is not None and held.shape[1]:
-            yield chains(held)
-
-    def chains(rows: np.ndarray) -> pa.RecordBatch:
-        found = [c[:5] for c in chain_matches(*rows) if c[5] or c[4][-1] - c[2][0] >= least]
-        types = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3]
-        columns = list(zip(*found)) or [[]] * 5
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)], names=["doc", "first_doc", "starts", "first_starts", "ends"]
-        )
+            yield from found(held)
+
+    def found(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield table(list(chain_matches(*rows, words, least, min_words)), [])
+        if parts:
+            doc, first_doc, at, first_at, _ = rows[:, np.lexsort((rows[2], rows[0]))]
+            for length in _run_lengths(min_words):
+                yield table([], [(*p, length) for p in _packs(*shared_runs(doc, first_doc, at, first_at, length), parts)])
+
+    def table(chains: list, packs: list) -> pa.RecordBatch:
+        sides = [(chains, _CHAIN_TYPES, packs), (packs, [*_PACK_TYPES, pa.int32()], chains)]
+        columns = []
+        for own, types, others in sides:
+            values = list(zip(*own)) or [[None] * len(others)] * len(types)
+            columns += [pa.array(v, t) for v, t in zip(values, types)]
+        return pa.RecordBatch.from_arrays(columns, names=[*_CHAIN_NAMES, "part", "hashes", "docs", "places", "run_words"])
 
     return run
 
 
 def chain_matches(
-    doc: np.ndarray, first_doc: np.ndarray, at: np.ndarray, first_at: np.ndarray, repeated: np.ndarray
-) -> Iterator[tuple[int, int, list[int], list[int], list[int], bool]]:
-    """Chains of matches: both documents, where the chain's stretches start in each and end in the later one,
-    and whether that document repeats a seed among them.
-
-    Matches the same distance apart in both documents form a stretch.  One
-    that lies inside another stretch of its document adds nothing, whichever
-    document that one repeats; the others are chained.
+    doc: np.ndarray, first_doc: np.ndarray, at: np.ndarray, first_at: np.ndarray, repeated: np.ndarray,
+    words: int, least: int, min_words: int,
+) -> Iterator[tuple[int, int, list[int], list[int], list[int]]]:
+    """Chains of matches: both documents, and where the chain's stretches start in each and end in the later one.
+
+    Matches the same distance apart in both documents form a stretch.  One that
+    lies inside a passage of equal words adds nothing, whichever document that
+    one repeats; the others are chained.  Chains shorter than ``least`` words
+    are left out unless their document repeats a seed among them.
     """
+    later = doc > first_doc
+    doc, first_doc, at, first_at, repeated = (x[later] for x in (doc, first_doc, at, first_at, repeated))
+    if not len(doc):
+        return
     shift = at - first_at
     order = np.lexsort((at, shift, first_doc, doc))
     doc, first_doc, at, first_at, shift = doc[order], first_doc[order], at[order], first_at[order], shift[order]
+    step = np.diff(at)
     new = np.ones(len(doc), bool)
-    new[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0) | (np.diff(shift) != 0) | (np.diff(at) > STEP_WORDS)
+    new[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0) | (np.diff(shift) != 0) | (step > max(STEP_WORDS, words))
     begin = np.flatnonzero(new)
     finish = np.append(begin[1:], len(doc)) - 1
-    repeated = np.maximum.reduceat(repeated[order], begin) if len(begin) else repeated
-    doc, first_doc, start, first_start, end = doc[begin], first_doc[begin], at[begin], first_at[begin], at[finish] + SEED_WORDS
-    outer = _outermost(doc, start, end)
+    repeated = np.maximum.reduceat(repeated[order], begin)
+    doc, first_doc, start, first_start, end = doc[begin], first_doc[begin], at[begin], first_at[begin], at[finish] + words
+    outer = _not_inside(doc, start, end, np.ones(len(doc), bool))
     doc, first_doc, start, first_start, end, repeated = (x[outer] for x in (doc, first_doc, start, first_start, end, repeated))
     pair = np.ones(len(doc), bool)
     pair[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0)
-    cuts = np.append(np.flatnonzero(pair), len(doc))
-    for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+    cuts = np.flatnonzero(pair)
+    # Most pairs of documents share a few words only.
+    long_enough = np.maximum.reduceat(end, cuts) - np.minimum.reduceat(start, cuts) >= least
+    wanted = long_enough | (np.maximum.reduceat(repeated, cuts) > 0)
+    for i, j in zip(cuts[wanted].tolist(), np.append(cuts[1:], len(doc))[wanted].tolist()):
         for members in best_chains(start[i:j], first_start[i:j], end[i:j]) if j - i > 1 else [[0]]:
             members = [i + m for m in members]
-            yield int(doc[i]), int(first_doc[i]), start[members].tolist(), first_start[members].tolist(), end[members].tolist(), bool(repeated[members].any())
+            if end[members[-1]] - start[members[0]] >= least or repeated[members].any():
+                yield int(doc[i]), int(first_doc[i]), start[members].tolist(), first_start[members].tolist(), end[members].tolist()
 
 
-def _outermost(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The stretches that lie inside no other of the same document; of equal ones the first."""
-    order = np.lexsort((-end, start, doc))
+def _not_inside(doc: np.ndarray, start: np.ndarray, end: np.ndarray, sure: np.ndarray) -> np.ndarray:
+    """The stretches that lie inside no ``sure`` one of the same document; of equal sure ones the first."""
+    order = np.lexsort((~sure, -end, start, doc))
     # Ends of a later document lie beyond all those before it.
-    far = end[order] + np.cumsum(np.diff(doc[order], prepend=doc[order][:1]) != 0) * (end.max(initial=0) + 1)
-    reached = np.maximum.accumulate(far)
-    return np.sort(order[np.append(True, far[1:] > reached[:-1])[: len(order)]])
+    base = np.cumsum(np.diff(doc[order], prepend=doc[order][:1]) != 0) * (end.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.where(sure[order], end[order] + base, base))
+    return np.sort(order[np.append(True, (end[order] + base)[1:] > reached[:-1])[: len(order)]])
 
 
 def best_chains(start: np.ndarray, first_start: np.ndarray, end: np.ndarray) -> list[list[int]]:

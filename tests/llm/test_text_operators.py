@@ -121,6 +121,18 @@ def test_repeated_passages_are_found_and_cut(spark, words):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("length, every", [(60, 10), (60, 7), (100, 6)])
+def test_passages_with_evenly_spread_changes_are_found(spark, words, length, every):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(100):
+        passage = sentence(rng, words, length).split()
+        changed = [f"new{rng.random()}" if i % every == every - 1 else w for i, w in enumerate(passage)]
+        texts += [f"{sentence(rng, words, 80)} {' '.join(p)} {sentence(rng, words, 80)}" for p in (passage, changed)]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(i + 1, i) for i in range(0, 200, 2)}
+
+
 def test_language_is_learnt_from_letters(spark):
     rng = random.Random(6)
     parts = {"aa": ["bano", "lumi", "tero", "sani"], "bb": ["schk", "wurz", "grum", "pfel"]}
