@@ -289,7 +289,7 @@ def repeated_passages(
 
 
 def _run_lengths(min_words: int) -> list[int]:
-    return sorted({length for length in (RUN_WORDS,) if SEED_WORDS < length <= min_words})
+    return sorted({length for length in (RUN_WORDS, min_words) if SEED_WORDS < length <= min_words})
 
 
 def _without_inner_runs(chains: DataFrame) -> DataFrame:

@@ -121,6 +121,15 @@ def test_repeated_passages_are_found_and_cut(spark, words):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_are_found_beside_documents_that_hold_parts_of_them(spark, words):
+    rng = random.Random(8)
+    passage = sentence(rng, words, 60)
+    part = " ".join(passage.split()[8:52])
+    texts = [f"{sentence(rng, words, 80)} {p} {sentence(rng, words, 80)}" for p in (part, passage, passage)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.first_id, r.start_word, r.n_words) for r in found] == [(2, 1, 80, 60)]
+
+
 @pytest.mark.parametrize("length, every", [(60, 10), (60, 7), (100, 6)])
 def test_passages_with_evenly_spread_changes_are_found(spark, words, length, every):
     rng = random.Random(10)
