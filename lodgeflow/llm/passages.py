@@ -285,7 +285,11 @@ def repeated_passages(
         _aligned(min_words, similarity),
         "doc long, start_word int, n_words int, first_id long, first_start_word int, similarity double",
     )
-    return found.withColumnRenamed("doc", id_col)
+    end = F.col("start_word") + F.col("n_words")
+    earlier = Window.partitionBy("doc").orderBy("start_word", F.desc("n_words"), "first_id", "first_start_word")
+    reached = F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    outer = found.withColumn("reached", F.coalesce(reached, F.lit(-1))).where(F.col("reached") < end).drop("reached")
+    return outer.withColumnRenamed("doc", id_col)
 
 
 def _run_lengths(min_words: int) -> list[int]:
@@ -373,8 +377,9 @@ def chain_matches(
     begin = np.flatnonzero(new)
     finish = np.append(begin[1:], len(doc)) - 1
     repeated = np.maximum.reduceat(repeated[order], begin)
+    holes = np.add.reduceat(~new & (np.append(0, step) > words), begin)
     doc, first_doc, start, first_start, end = doc[begin], first_doc[begin], at[begin], first_at[begin], at[finish] + words
-    outer = _not_inside(doc, start, end, np.ones(len(doc), bool))
+    outer = _not_inside(doc, start, end, (holes == 0) & (end - start >= min_words))
     doc, first_doc, start, first_start, end, repeated = (x[outer] for x in (doc, first_doc, start, first_start, end, repeated))
     pair = np.ones(len(doc), bool)
     pair[1:] = (np.diff(doc) != 0) | (np.diff(first_doc) != 0)

@@ -130,6 +130,16 @@ def test_passages_are_found_beside_documents_that_hold_parts_of_them(spark, word
     assert [(r.doc_id, r.first_id, r.start_word, r.n_words) for r in found] == [(2, 1, 80, 60)]
 
 
+def test_a_loose_match_hides_no_passage_inside_it(spark, words):
+    """The first document shares five words in every twenty with the last one, the second a whole passage."""
+    rng = random.Random(9)
+    last = sentence(rng, words, 200).split()
+    loose = [w if i % 20 < 5 else rng.choice(words) for i, w in enumerate(last)]
+    second = f"{sentence(rng, words, 80)} {' '.join(last[70:130])} {sentence(rng, words, 80)}"
+    found = repeated_passages(documents(spark, [" ".join(loose), second, " ".join(last)])).collect()
+    assert [(r.doc_id, r.first_id, r.start_word, r.n_words) for r in found] == [(2, 1, 70, 60)]
+
+
 @pytest.mark.parametrize("length, every", [(60, 10), (60, 7), (100, 6)])
 def test_passages_with_evenly_spread_changes_are_found(spark, words, length, every):
     rng = random.Random(10)
