@@ -118,9 +118,12 @@ def _near_coordinate(query: np.ndarray, vectors: np.ndarray, lengths: np.ndarray
     """Vectors whose coordinate ``at`` allows a cosine of ``threshold`` with the query.
 
     For unit vectors the product of one coordinate and of the rest bounds the
-    cosine, which leaves an interval for the vector's coordinate.
+    cosine, which leaves an interval for the vector's coordinate.  It reaches
+    the end when a vector along the coordinate's axis is near enough itself.
     """
     own = query[at] / np.linalg.norm(query)
     spread = np.sqrt(max(0.0, 1 - threshold**2) * max(0.0, 1 - own**2)) + 1e-9
     unit = vectors[:, at] / np.where(lengths > 0, lengths, 1)
-    return np.flatnonzero((unit >= threshold * own - spread) & (unit <= threshold * own + spread))
+    low = -np.inf if own <= -threshold else threshold * own - spread
+    high = np.inf if own >= threshold else threshold * own + spread
+    return np.flatnonzero((unit >= low) & (unit <= high))
