@@ -56,6 +56,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int)
 def mix(
     docs: DataFrame, weights: Sequence[float], most_copies: int = 3,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    shuffle_cols: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -65,12 +66,14 @@ def mix(
     budget is the number of words in ``docs``.  A source's queue starts again
     when it has sent all its documents.
 
+    A source is shuffled by a hash of ``shuffle_cols``, or else of the id.
+
     Null and empty texts have size 0 and are taken with their neighbours.  A
     null source is a source.  Reruns take the same documents, whatever the
     partitions; equal rows are taken alike or one after the other.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    shuffled = F.xxhash64(F.lit("mix"), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+    shuffled = F.xxhash64(F.lit("mix"), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in shuffle_cols or [id_col]])
     sized = stored(
         docs.select(
             id_col, F.col(source_col).cast("string").alias("source"), size.alias("size"), shuffled.alias("turn"),
@@ -109,12 +112,13 @@ def _tick(copy: int) -> Column:
 def mixed_copies(
     docs: DataFrame, weights: Sequence[float], most_copies: int = 3,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    shuffle_cols: Sequence[str] = (),
 ) -> DataFrame:
     """The documents that the mix takes, one row for each copy, in the order of the mix.
 
-    Documents without an id are left out; see ``mix`` for the rest.
+    Ids are unique.  Documents without an id are left out; see ``mix`` for the rest.
     """
-    taken = mix(docs, weights, most_copies, id_col, text_col, source_col).where("copies > 0").select(
+    taken = mix(docs, weights, most_copies, id_col, text_col, source_col, shuffle_cols).where("copies > 0").select(
         F.col(id_col).alias("__id"), F.col("finish").alias("__finish"), F.col("round").alias("__round"), F.col("copies").alias("__copies")
     )
     copies = docs.join(dealt(taken), F.col(id_col) == F.col("__id")).withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
