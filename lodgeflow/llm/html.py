@@ -3,7 +3,8 @@
 Text of one kind sits under one path of tags.  Each path is rated by the
 length and the punctuation of its text for each node, smoothed with the paths
 beside it.  Paths that come near the page's best one are content, and so is
-what stands in the same container; marked page furniture never is.
+what stands in the same container.  Marked page furniture never is, unless it
+holds nearly all of the page's running text: then its mark speaks of the layout.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ _MAIN_NAMES = frozenset("articlebody main".split())
 class _Element:
     tag: str
     path: str
-    furniture: bool
+    furniture: tuple[int, ...]
+    hidden: bool
     main: bool
 
 
@@ -107,28 +109,16 @@ def _text_nodes(html: str) -> tuple[list[tuple[str | None, str]], dict[str, _Pat
 
     Block boundaries appear as a blank without a path.
     """
-    open_elements = [_Element("", "", False, False)]
-    nodes: list[tuple[str | None, str]] = []
-    paths: dict[str, _Path] = {}
+    open_elements = [_Element("", "", (), False, False)]
+    found: list[tuple[_Element | None, str, str, bool]] = []
     at, links = 0, 0
 
     def add(text: str) -> None:
         top = open_elements[-1]
-        if top.furniture or not text:
-            return
-        text = unescape(text)
-        nodes.append((top.path, text))
-        size = len(text.strip())
-        if not size:
+        if top.hidden or not text:
             return
-        if top.path not in paths:
-            inner = next((e for e in reversed(open_elements) if e.tag not in _TEXT_BLOCKS), open_elements[0])
-            paths[top.path] = _Path(inner.path, top.main)
-        path = paths[top.path]
-        path.nodes += 1
-        if not links:
-            path.chars += size
-            path.marks += len(_PUNCTUATION.findall(text))
+        inner = next((e for e in reversed(open_elements) if e.tag not in _TEXT_BLOCKS), open_elements[0])
+        found.append((top, inner.path, unescape(text), bool(links)))
 
     for markup in _MARKUP.finditer(html):
         add(html[at: markup.start()])
@@ -140,7 +130,7 @@ def _text_nodes(html: str) -> tuple[list[tuple[str | None, str]], dict[str, _Pat
             links = 0 if markup["end"] else 1
         if tag in _INLINE:
             continue
-        nodes.append((None, " "))
+        found.append((None, "", " ", False))
         if tag in _VOID:
             continue
         links = 0
@@ -150,11 +140,48 @@ def _text_nodes(html: str) -> tuple[list[tuple[str | None, str]], dict[str, _Pat
         if tag in _ENDED_BY:
             _close(open_elements, *_ENDED_BY[tag])
         _close(open_elements, {"p"}, {"td", "th", "li", "button", "object"})
-        open_elements.append(_opened(open_elements[-1], tag, markup["attributes"]))
+        open_elements.append(_opened(open_elements[-1], tag, markup["attributes"], markup.start()))
     add(html[at:])
+    layout = _layout_elements([(e, len(text.strip())) for e, _, text, linked in found if e and not linked])
+    nodes: list[tuple[str | None, str]] = []
+    paths: dict[str, _Path] = {}
+    for element, container, text, linked in found:
+        if element is None:
+            nodes.append((None, text))
+            continue
+        if not layout.issuperset(element.furniture):
+            continue
+        nodes.append((element.path, text))
+        size = len(text.strip())
+        if not size:
+            continue
+        path = paths.setdefault(element.path, _Path(container, element.main))
+        path.nodes += 1
+        if not linked:
+            path.chars += size
+            path.marks += len(_PUNCTUATION.findall(text))
     return nodes, paths
 
 
+def _layout_elements(running: list[tuple[_Element, int]]) -> set[int]:
+    """The elements marked as furniture that hold most of the running text and leave hardly any outside.
+
+    Comments can be longer than the text that they are about; that text stands outside.
+    """
+    held: dict[int, int] = {}
+    for element, size in running:
+        for mark in element.furniture:
+            held[mark] = held.get(mark, 0) + size
+    total = sum(size for _, size in running)
+    layout: set[int] = set()
+    # Outer elements begin before those inside them.
+    for mark in sorted(m for m, size in held.items() if 2 * size > total):
+        outside = sum(size for e, size in running if mark not in e.furniture and layout.issuperset(e.furniture))
+        if outside < CONTENT_SHARE * held[mark]:
+            layout.add(mark)
+    return layout
+
+
 def _close(open_elements: list[_Element], tags: set[str], until: set[str]) -> None:
     """End the innermost open element of ``tags`` with all it holds, unless one of ``until`` stands before it."""
     for i in range(len(open_elements) - 1, 0, -1):
@@ -165,17 +192,17 @@ def _close(open_elements: list[_Element], tags: set[str], until: set[str]) -> No
             return
 
 
-def _opened(parent: _Element, tag: str, attributes: str) -> _Element:
+def _opened(parent: _Element, tag: str, attributes: str, at: int) -> _Element:
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
     words = {w.lower() for w in _WORD.findall(names)} | {n.lower() for n in names.split()}
     main = parent.main or tag in _MAIN_TAGS or bool(words & _MAIN_NAMES)
     furniture = (
-        parent.furniture or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES) and tag not in ("html", "body", "article", "main")
+        tag in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES) and tag not in ("html", "body", "article", "main")
         or (tag == "header" or "header" in words) and not main
-        or bool(attributes) and bool(_HIDDEN.search(attributes))
     )
+    hidden = parent.hidden or tag == "head" or bool(attributes) and bool(_HIDDEN.search(attributes))
     path = f"{parent.path}/{tag}" + (f".{'.'.join(names.split())}" if names else "")
-    return _Element(tag, path, furniture, main)
+    return _Element(tag, path, (*parent.furniture, at) if furniture else parent.furniture, hidden, main)
 
 
 def extracted(html: Column) -> Column:

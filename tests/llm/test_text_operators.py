@@ -188,3 +188,16 @@ def test_main_text_leaves_page_furniture(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "a  b"), (4, "<p"), (5, page)], "page_id long, html string")
     got = [r.text for r in rows.select("page_id", extracted(F.col("html")).alias("text")).orderBy("page_id").collect()]
     assert got == ["", "", "a b", "<p", main_text(page)]
+
+
+@pytest.mark.parametrize("opened, closed", [
+    ("<div class='no-sidebar'>", "</div>"), ("<div id='content-with-sidebar'>", "</div>"), ("<form action='/'>", "</form>"),
+    ("<form><div class='no-sidebar'>", "</div></form>"),
+])
+def test_main_text_is_kept_in_elements_named_like_furniture(opened, closed):
+    story = "A long story, told in full. " * 20
+    page = f"<body>{opened}<nav><a href='/'>Home</a></nav><div><p>{story}</p></div><div class='sidebar'><p>Also, read this.</p></div>{closed}</body>"
+    assert main_text(page) == story.strip()
+    comments = f"<div class='comments'><p>{'Nice, very nice. ' * 60}</p></div>"
+    assert main_text(f"<body><div><p>{story}</p></div>{comments}</body>") == story.strip()
+    assert main_text(f"<body>{opened}<div><p>{story}</p></div>{comments}{closed}</body>") == story.strip()
