@@ -18,6 +18,7 @@ from lodgeflow.llm.mixing import mix
 from lodgeflow.llm.near_vectors import near_duplicate_vectors
 from lodgeflow.llm.passages import repeated_passages
 from lodgeflow.llm.quality import fit_quality, quality_of
+from lodgeflow.llm.repeated_bytes import without_repeated_bytes
 from lodgeflow.llm.sharding import shard_by_bytes
 from lodgeflow.llm.simhash import near_duplicates
 from lodgeflow.llm.tables import read_table
@@ -114,3 +115,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", extracted(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that stand more than once."""
+    left = without_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
