@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.bpe import encoded
+from lodgeflow.llm.clusters import cluster_vectors
 from lodgeflow.llm.html import extracted
 from lodgeflow.llm.language import fit_languages, language_of
 from lodgeflow.llm.mixing import mix
@@ -23,6 +24,7 @@ from lodgeflow.llm.sharding import shard_by_bytes
 from lodgeflow.llm.simhash import near_duplicates
 from lodgeflow.llm.tables import read_table
 from lodgeflow.llm.top_k import top_k
+from lodgeflow.llm.whitening import whitened_vectors
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -121,3 +123,18 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     """What is left of each document without the strings of 200 bytes that stand more than once."""
     left = without_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the 16 leading principal components.
+
+    Deviations beyond the range of a long are null.
+    """
+    whitened = whitened_vectors(read_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster after three rounds, with a digest of the cluster's centroid."""
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings")).withColumn("centroid_sha256", centroid).drop("centroid")

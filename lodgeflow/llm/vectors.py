@@ -58,3 +58,25 @@ def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both sets with as many components, missing ones as zeros."""
     width = max(a.shape[1], b.shape[1])
     return np.pad(a, ((0, 0), (0, width - a.shape[1]))), np.pad(b, ((0, 0), (0, width - b.shape[1])))
+
+
+# Whole numbers beyond this are left out, so that sums of squares stay exact.
+WHOLE_LIMIT = 1 << 22
+
+
+def whole_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
+    """``id`` and ``vector`` of whole numbers: each component times ``scale``, rounded down.
+
+    Rows whose vector is null or holds nulls, other than finite numbers or
+    numbers beyond ``WHOLE_LIMIT`` after scaling are left out.
+    """
+    scaled = F.transform(F.col(vector_col), lambda x: x.cast("double") * scale)
+    rows = rows.select(F.col(id_col).alias("id"), scaled.alias("vector"))
+    # A number that is not one compares as greater than all others.
+    usable = F.forall("vector", lambda x: x.isNotNull() & (x < WHOLE_LIMIT) & (x >= -WHOLE_LIMIT))
+    return rows.where(F.col("vector").isNotNull() & usable).withColumn("vector", F.transform("vector", lambda x: F.floor(x).cast("int")))
+
+
+def whole_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """One row for each vector of ``width`` whole numbers."""
+    return vectors.flatten().to_numpy().astype(np.int64).reshape(len(vectors), width)
