@@ -1,8 +1,9 @@
 """Passages that documents repeat, found by chaining shared word sequences.
 
 Every few successive words of a document are a seed, which matches the first
-document that has it.  Longer runs of words are matched in the same way, as
-their first document can be another one than that of the seeds in them.
+document that has it and the last one before its own.  Longer runs of words are
+matched in the same way, as other documents can hold them than those that hold
+the seeds in them.
 Matches of two documents that keep their order are chained, with a cost for
 gaps, and each chain is aligned word by word, so a passage is found with some
 of its words changed, added or left out.
@@ -12,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.packs import from_planes, planes
 from lodgeflow.llm.tables import dealt, parallelism, stored
 from lodgeflow.llm.words import text_pieces
 
@@ -36,11 +39,13 @@ STEP_WORDS = 22
 CHAIN_WORDS = 10
 
 # Seeds that a task sorts at once, and those that are packed together before they are dealt out.
-PART_SEEDS = 1 << 22
-PACK_SEEDS = 1 << 21
+PART_SEEDS = 1 << 20
+PACK_SEEDS = 1 << 19
 
-# Bytes kept of a seed's hash; the part that it is dealt to tells more of it.
-_HASH_BYTES = 6
+# Bytes kept of a hash; the part that it is dealt to tells more of it.  Of a
+# part's seeds, one in 4,000 looks equal to another by chance, too few for a chain.
+_SEED_BYTES = 4
+_RUN_BYTES = 6
 
 # Words between two stretches of one chain, and what each costs beside a matched word.
 GAP_WORDS = 2 * WINDOW
@@ -115,31 +120,30 @@ def word_codes(text: Column) -> Column:
     return run(text.cast("string"))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The steps between values, byte by byte, so that small ones compress well."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
-
-
-def _packs(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Hashes with their documents and positions, one pack for each part that they are dealt to."""
-    part = (hashes % np.uint64(parts)).astype(np.int32)
+def _by_part(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has rows, with their numbers."""
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    kept = (hashes // np.uint64(parts)).astype("<u8")
     for i in np.flatnonzero(np.diff(cuts)).tolist():
-        rows = order[cuts[i]: cuts[i + 1]]
-        short = kept[rows].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
-        yield i, short.tobytes(), _planes(doc[rows].astype(np.int64)), _planes(at[rows].astype(np.int32))
+        yield i, order[cuts[i]: cuts[i + 1]]
+
+
+def _packs(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, parts: int, size: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Hashes of ``size`` bytes with their documents and positions, one pack for each part that they are dealt to."""
+    kept = (hashes // np.uint64(parts)).astype("<u8")
+    for i, rows in _by_part((hashes % np.uint64(parts)).astype(np.int32), parts):
+        short = kept[rows].view(np.uint8).reshape(-1, 8)[:, :size]
+        yield i, short.tobytes(), planes(doc[rows].astype(np.int64)), planes(at[rows].astype(np.int32))
 
 
 _PACK = "part int, hashes binary, docs binary, places binary"
 _PACK_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+_MATCH = "part int, docs binary, first_docs binary, places binary, first_places binary, kinds binary"
+_MATCH_NAMES = [column.split()[0] for column in _MATCH.split(", ")]
+
+# A match whose seed its document repeats, and one with another document than the first.
+_REPEATED, _LATER = 1, 2
+
 _CHAIN = "doc long, first_doc long, starts array<int>, first_starts array<int>, ends array<int>"
 _CHAIN_TYPES = [pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3]
 _CHAIN_NAMES = ["doc", "first_doc", "starts", "first_starts", "ends"]
@@ -163,29 +167,46 @@ def _seed_packs(parts: int):
             yield packed(held)
 
     def packed(held: list) -> pa.RecordBatch:
-        columns = zip(*_packs(*map(np.concatenate, zip(*held)), parts))
+        columns = zip(*_packs(*map(np.concatenate, zip(*held)), parts, _SEED_BYTES))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PACK_TYPES)], names=["part", "hashes", "docs", "places"])
 
     return run
 
 
-def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns the packs of one part into a match with the first document for each hash that several documents have.
+def _holders(parts: int):
+    """Turns the packs of one part into packs of matches, dealt to parts by document.
 
-    The first document's own places are among them.
+    Each place of a hash that several documents have matches the first document
+    and the last one before its own.  The first document's own places are among
+    them.
     """
-    hashes, docs, places = [], [], []
-    for batch in batches:
-        for short, doc, at in zip(*(column.to_pylist() for column in batch.columns)):
-            wide = np.zeros((len(short) // _HASH_BYTES, 8), np.uint8)
-            wide[:, :_HASH_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, _HASH_BYTES)
-            hashes.append(wide.view("<u8").ravel())
-            docs.append(_from_planes(doc, np.int64))
-            places.append(_from_planes(at, np.int32))
-    if not hashes:
-        return
-    seed, doc, at = map(np.concatenate, (hashes, docs, places))
-    del hashes, docs, places
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for short, docs, places in zip(*(column.to_pylist() for column in batch.columns)):
+                doc, at = from_planes(docs, np.int64), from_planes(places, np.int32)
+                wide = np.zeros((len(doc), 8), np.uint8)
+                wide[:, : len(short) // len(doc)] = np.frombuffer(short, np.uint8).reshape(len(doc), -1)
+                held.append((wide.view("<u8").ravel(), doc, at))
+        if not held:
+            return
+        seed, doc, at = map(np.concatenate, zip(*held))
+        del held
+        columns = holder_matches(seed, doc, at)
+        rows = [
+            (i, *(planes(column[r]) for column in columns[:4]), columns[4][r].tobytes())
+            for i, r in _by_part((_mixed(columns[0].astype(np.uint64)) % np.uint64(parts)).astype(np.int32), parts)
+        ]
+        if rows:
+            types = [pa.int32(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_MATCH_NAMES)
+
+    return run
+
+
+def holder_matches(seed: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Documents, those they match, the places in both, and the kinds of the matches."""
     order = np.argsort(seed, kind="stable")
     seed = seed[order]
     alone = np.append(True, seed[1:] != seed[:-1]) & np.append(seed[1:] != seed[:-1], True)
@@ -193,25 +214,27 @@ def _first_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     doc, at = doc[order], at[order]
     order = np.lexsort((at, doc, seed))
     seed, doc, at = seed[order], doc[order], at[order]
-    begin = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
-    count = np.diff(np.append(begin, len(seed)))
-    first = np.repeat(begin, count)
-    shared = np.repeat(doc[begin] != doc[begin + count - 1], count)
-    again = np.append(False, (seed[1:] == seed[:-1]) & (doc[1:] == doc[:-1]))[: len(seed)]
-    repeated = again | np.append(again[1:], False)[: len(seed)]
-    columns = [x[shared] for x in (doc, doc[first], at, at[first], repeated.astype(np.int32))]
-    for i in range(0, len(columns[0]), 1 << 16):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c[i: i + (1 << 16)]) for c in columns], names=["doc", "first_doc", "at", "first_at", "repeated"]
-        )
+    new = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
+    new_doc = new | np.append(True, doc[1:] != doc[:-1])[: len(seed)]
+    begin, holder = np.flatnonzero(new), np.flatnonzero(new_doc)
+    first = begin[np.cumsum(new) - 1]
+    own = np.cumsum(new_doc) - 1
+    before = np.maximum(holder[np.maximum(own - 1, 0)], first)
+    shared = np.repeat(np.logical_or.reduceat(new_doc & ~new, begin) if len(begin) else new, np.diff(np.append(begin, len(seed))))
+    repeated = (np.bincount(own)[own] > 1).astype(np.uint8) * np.uint8(_REPEATED)
+    other = np.flatnonzero((doc != doc[first]) & (doc[before] != doc[first]))
+    shared = np.flatnonzero(shared)
+    rows, to = np.concatenate([shared, other]), np.concatenate([first[shared], before[other]])
+    kind = repeated[rows] | np.repeat(np.array([0, _LATER], np.uint8), [len(shared), len(other)])
+    return doc[rows], doc[to], at[rows], at[to], kind
 
 
 def _matches(packs: DataFrame, parts: int) -> DataFrame:
-    """Matches with first documents, ordered by document."""
+    """Matches of equal hashes, all of a document's in one part."""
     dealt_out = packs.repartitionById(parts, F.col("part")).select("hashes", "docs", "places")
-    found = dealt_out.mapInArrow(_first_holders, "doc long, first_doc long, at int, first_at int, repeated int")
-    # A document's matches are as many as its own words at most.
-    return found.repartition("doc").sortWithinPartitions("doc")
+    found = dealt_out.mapInArrow(_holders(parts), _MATCH)
+    # A document's matches are twice as many as its own words at most.
+    return found.repartitionById(parts, F.col("part")).drop("part")
 
 
 def shared_runs(
@@ -247,9 +270,9 @@ def repeated_passages(
     equal.  Documents are ordered by id.  A passage can have rows for several
     earlier documents; one that lies inside another passage of its document
     has none.  An exact repeat is found whichever documents hold parts of it.
-    A changed one is found by the words between its changes, for which another
-    document can come first, so some of those with changes in every few words
-    are missed.  Words are compared by one byte of their hashes, so one of 256
+    A changed one is found by the words between its changes; it is missed if
+    all of these also stand both in a document before the one that it repeats
+    and in one between the two.  Words are compared by one byte of their hashes, so one of 256
     changed words counts as equal.  A run of one short phrase is looked for
     only where its first document begins to repeat it, and may be missed
     elsewhere.
@@ -314,7 +337,7 @@ def _part(words: str, starts: str) -> Column:
 
 
 def _chained(words: int, min_words: int, parts: int = 0):
-    """Turns matches of ``words`` words, ordered by document, into chains that may belong to a long enough passage.
+    """Turns matches of ``words`` words into chains that may belong to a long enough passage.
 
     With ``parts``, packs of the longer runs whose seeds are all shared follow.
     Where a document repeats a phrase over and over, its seeds all match one
@@ -323,24 +346,23 @@ def _chained(words: int, min_words: int, parts: int = 0):
     least = min(CHAIN_WORDS, min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            rows = np.stack([column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch.columns])
-            held = rows if held is None else np.concatenate([held, rows], axis=1)
-            # The last document may go on in the next batch.
-            done = int(np.searchsorted(held[0], held[0, -1])) if held.shape[1] else 0
-            if done:
-                yield from found(held[:, :done])
-                held = held[:, done:]
-        if held is not None and held.shape[1]:
-            yield from found(held)
-
-    def found(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield table(list(chain_matches(*rows, words, least, min_words)), [])
+        held = [
+            (*(from_planes(c, kind) for c, kind in zip(row, (np.int64, np.int64, np.int32, np.int32))), np.frombuffer(row[4], np.uint8))
+            for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))
+        ]
+        if not held:
+            return
+        doc, first_doc, at, first_at, kind = map(np.concatenate, zip(*held))
+        del held
+        chains = chain_matches(doc, first_doc, at, first_at, kind & _REPEATED, words, least, min_words)
+        while some := list(islice(chains, 1 << 14)):
+            yield table(some, [])
         if parts:
-            doc, first_doc, at, first_at, _ = rows[:, np.lexsort((rows[2], rows[0]))]
+            first = np.flatnonzero(kind & _LATER == 0)
+            order = first[np.lexsort((at[first], doc[first]))]
             for length in _run_lengths(min_words):
-                yield table([], [(*p, length) for p in _packs(*shared_runs(doc, first_doc, at, first_at, length), parts)])
+                runs = shared_runs(doc[order], first_doc[order], at[order], first_at[order], length)
+                yield table([], [(*p, length) for p in _packs(*runs, parts, _RUN_BYTES)])
 
     def table(chains: list, packs: list) -> pa.RecordBatch:
         sides = [(chains, _CHAIN_TYPES, packs), (packs, [*_PACK_TYPES, pa.int32()], chains)]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from lodgeflow.llm.bpe import Decoder, Encoder, encoded, vocabulary
 from lodgeflow.llm.html import extracted, main_text
 from lodgeflow.llm.language import fit_languages, language_of
-from lodgeflow.llm.passages import repeated_passages, without_repeats
+from lodgeflow.llm.passages import holder_matches, repeated_passages, without_repeats
 from lodgeflow.llm.quality import fit_quality, quality_of
 from lodgeflow.llm.simhash import near_duplicates, subtree_links
 
@@ -152,6 +152,37 @@ def test_passages_with_evenly_spread_changes_are_found(spark, words, length, eve
     assert found == {(i + 1, i) for i in range(0, 200, 2)}
 
 
+@pytest.mark.parametrize("elsewhere", [0, 0.5, 1])
+@pytest.mark.parametrize("size", [0, 1, 400])
+def test_seeds_match_the_first_and_the_last_document_before(size):
+    rng = np.random.default_rng(size)
+    seed, doc, at = rng.integers(0, 60, size, dtype=np.uint64), rng.integers(0, 9, size), rng.permutation(size)
+    places = {}
+    for s, d, a in sorted(zip(seed.tolist(), doc.tolist(), at.tolist())):
+        places.setdefault(s, {}).setdefault(d, []).append(a)
+    want = []
+    for found in places.values():
+        held = list(found)
+        for i, d in enumerate(held if len(held) > 1 else []):
+            for to, later in {(held[0], 0), (held[max(i - 1, 0)], 2 * (i > 1))}:
+                want += [(d, to, a, found[to][0], later + (len(found[d]) > 1)) for a in found[d]]
+    assert sorted(zip(*(c.tolist() for c in holder_matches(seed, doc, at)))) == sorted(want)
+
+
+def test_changed_passages_are_found_wherever_their_parts_stand(spark, words, elsewhere):
+    """Of the runs of words between the changes, some or all stand in earlier documents, too."""
+    rng = random.Random(11)
+    passages = [sentence(rng, words, 80).split() for _ in range(60)]
+    runs = [p[i: i + 9] for p in passages for i in range(0, 80, 10) if rng.random() < elsewhere]
+    rng.shuffle(runs)
+    parts = [" ".join(f"{sentence(rng, words, 12)} {' '.join(r)}" for r in runs[i: i + 8]) for i in range(0, len(runs), 8)]
+    changed = [[f"new{rng.random()}" if i % 10 == 9 else w for i, w in enumerate(p)] for p in passages]
+    texts = [*parts, *(f"{sentence(rng, words, 60)} {' '.join(p)} {sentence(rng, words, 60)}" for p in passages + changed)]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(documents(spark, texts)).collect()}
+    wanted = {(len(parts) + 60 + i, len(parts) + i) for i in range(60)}
+    assert found <= wanted and len(found) >= 0.9 * len(wanted)
+
+
 def test_language_is_learnt_from_letters(spark):
     rng = random.Random(6)
     parts = {"aa": ["bano", "lumi", "tero", "sani"], "bb": ["schk", "wurz", "grum", "pfel"]}
