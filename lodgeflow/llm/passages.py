@@ -51,6 +51,9 @@ _RUN_BYTES = 6
 GAP_WORDS = 2 * WINDOW
 GAP_COST = 0.25
 
+# Changes of shift that are tried beyond a chain's ends, the first of them none.
+_DRIFTS = np.array([0, -3, -2, -1, 1, 2, 3])
+
 # Words added to both ends of a chain before it is aligned.
 MARGIN = 64
 
@@ -240,10 +243,11 @@ def _matches(packs: DataFrame, parts: int) -> DataFrame:
 def shared_runs(
     doc: np.ndarray, first_doc: np.ndarray, at: np.ndarray, first_at: np.ndarray, words: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``words`` words whose every seed is shared, with their documents and positions.
+    """Hashes of runs of ``words`` words whose every seed is shared, with their documents and positions.
 
-    Matches are ordered by document and position.  Equal seeds have the same
-    first place, so equal runs have the same hash.
+    Runs whose seeds all match one passage of one document are left out: their
+    equals match it, too.  Matches are ordered by document and position.  Equal
+    seeds have the same first place, so equal runs have the same hash.
     """
     count = words - SEED_WORDS + 1
     if len(doc) < count:
@@ -256,6 +260,9 @@ def shared_runs(
         width += step
     last = count - 1
     whole = (doc[last:] == doc[: len(doc) - last]) & (at[last:] - at[: len(at) - last] == last)
+    shift = at - first_at
+    turns = np.cumsum(np.append(False, (first_doc[1:] != first_doc[:-1]) | (shift[1:] != shift[:-1])))
+    whole &= turns[last:] > turns[: len(turns) - last]
     return mixed[whole] + np.uint64(words), doc[: len(whole)][whole], at[: len(whole)][whole]
 
 
@@ -522,22 +529,18 @@ def _drifted(words: np.ndarray, first_words: np.ndarray, at: np.ndarray, partner
 
     The shift stays unless a change makes as many more words equal as a seed has.
     """
-    stay = np.cumsum(_equal(words, first_words, at, partner))
-    most, best = stay[-1] + SEED_WORDS - 1, partner
-    for drift in (-3, -2, -1, 1, 2, 3):
-        turned = np.cumsum(_equal(words, first_words, at, partner + drift))
-        equal = stay + turned[-1] - turned
-        if equal.max() > most:
-            turn = int(np.argmax(equal)) + 1
-            most, best = equal.max(), np.concatenate([partner[:turn], partner[turn:] + drift])
-    return best
+    turned = partner + _DRIFTS[:, None]
+    equal = np.cumsum(_equal(words, first_words, at, turned), axis=1)
+    total = equal[0] + equal[:, -1:] - equal
+    drift, turn = np.unravel_index(int(total.argmax()), total.shape)
+    if total[drift, turn] < equal[0, -1] + SEED_WORDS:
+        return partner
+    return np.append(partner[: turn + 1], turned[drift, turn + 1:])
 
 
 def _equal(words: np.ndarray, first_words: np.ndarray, at: np.ndarray, partner: np.ndarray) -> np.ndarray:
     inside = (partner >= 0) & (partner < len(first_words))
-    equal = np.zeros(len(at), bool)
-    equal[inside] = words[at[inside]] == first_words[partner[inside]]
-    return equal
+    return inside & (first_words.take(partner, mode="clip") == words[at])
 
 
 def similar_stretches(equal: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:

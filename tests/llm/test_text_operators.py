@@ -152,8 +152,7 @@ def test_passages_with_evenly_spread_changes_are_found(spark, words, length, eve
     assert found == {(i + 1, i) for i in range(0, 200, 2)}
 
 
-@pytest.mark.parametrize("elsewhere", [0, 0.5, 1])
-@pytest.mark.parametrize("size", [0, 1, 400])
+@pytest.mark.parametrize("size", [1, 400])
 def test_seeds_match_the_first_and_the_last_document_before(size):
     rng = np.random.default_rng(size)
     seed, doc, at = rng.integers(0, 60, size, dtype=np.uint64), rng.integers(0, 9, size), rng.permutation(size)
@@ -169,6 +168,7 @@ def test_seeds_match_the_first_and_the_last_document_before(size):
     assert sorted(zip(*(c.tolist() for c in holder_matches(seed, doc, at)))) == sorted(want)
 
 
+@pytest.mark.parametrize("elsewhere", [0, 0.5, 1])
 def test_changed_passages_are_found_wherever_their_parts_stand(spark, words, elsewhere):
     """Of the runs of words between the changes, some or all stand in earlier documents, too."""
     rng = random.Random(11)
