@@ -309,7 +309,7 @@ def repeated_passages(
     chains = stored(_without_inner_runs(chains), "passage_chains")
     words = known.select("doc", "words")
     there = words.select(F.col("doc").alias("first_doc"), F.col("words").alias("first_words"))
-    with_first = stored(dealt(chains).join(there, "first_doc").withColumn("first_words", _part("first_words", "first_starts")), "passage_pairs")
+    with_first = dealt(chains).join(there, "first_doc").withColumn("first_words", _part("first_words", "first_starts"))
     both = dealt(with_first).join(words, "doc").withColumn("words", _part("words", "starts"))
     found = both.select("doc", "first_doc", "starts", "first_starts", "ends", "words", "first_words").mapInArrow(
         _aligned(min_words, similarity),
