@@ -149,53 +149,3 @@ def assert_history_valid(history: DataFrame, key: Sequence[str]) -> None:
             f"history broken: {bad_keys} keys without exactly one open version, "
             f"{overlaps} overlapping versions"
         )
-
-
-def apply_batch(
-    history: DataFrame | None,
-    applied_rows: DataFrame,
-    batch_rows: DataFrame,
-    key: Sequence[str],
-    at: str,
-    attributes: Sequence[str],
-) -> DataFrame:
-    """Bring a history up to date after one batch of rows has been applied.
-
-    ``applied_rows`` are all rows applied so far, this batch included.  Keys
-    whose batch rows are all strictly later than their latest version only
-    gain versions (their previous open version is closed).  Keys with a batch
-    row on or before a version already held (a late row, a late file, a
-    replayed batch) are rebuilt from all their applied rows, so the result
-    always equals a one-shot ``build_history`` over ``applied_rows``.
-
-    The result reads ``history`` several times, so a caller applying batch
-    after batch must write (or checkpoint) each result before the next one,
-    as the warehouse and stream jobs do; otherwise the plan keeps growing.
-    """
-    if history is None:
-        return build_history(applied_rows, key, at, attributes)
-    latest = history.groupBy(*key).agg(F.max("valid_from").alias("__latest"))
-    batch_keys = batch_rows.groupBy(*key).agg(F.min(at).alias("__earliest"))
-    flagged = batch_keys.join(latest, list(key), "left")
-    late_keys = flagged.where(F.col("__earliest") <= F.col("__latest")).select(*key)
-    fresh_keys = flagged.where(
-        F.col("__latest").isNull() | (F.col("__earliest") > F.col("__latest"))
-    ).select(*key)
-
-    base_cols = [c for c in history.columns if c not in METADATA_COLUMNS]
-    touched = late_keys.unionByName(fresh_keys)
-    kept = history.join(touched, list(key), "left_anti")
-    # Rows become versions before they meet the keys, so a hot key brings few of them.
-    versions = one_version_per_instant(applied_rows, key, at, attributes)
-    rebuilt = with_validity(versions.join(late_keys, list(key), "left_semi"), key, at)
-    extended = with_validity(
-        history.join(fresh_keys, list(key), "left_semi").select(*base_cols).unionByName(
-            one_version_per_instant(batch_rows, key, at, attributes)
-            .join(fresh_keys, list(key), "left_semi").select(*base_cols)
-        ),
-        key,
-        at,
-    )
-    return kept.unionByName(rebuilt.select(*history.columns)).unionByName(
-        extended.select(*history.columns)
-    )

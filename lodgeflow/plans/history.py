@@ -6,10 +6,10 @@ hashes of the raw host name and property type are kept as attributes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions import file_month
+from lodgeflow.functions import file_month, month_start
 from lodgeflow.operators import history as scd
 
 HOST_KEY = ("host_id",)
@@ -33,17 +33,17 @@ PROPERTY_COLUMNS = (
 NEIGHBOURHOOD_COLUMNS = ("listing_neighbourhood", "scraped_date", "listing_count") + scd.METADATA_COLUMNS
 
 
-def host_rows(typed: DataFrame) -> DataFrame:
+def host_rows(typed: DataFrame, *more: str) -> DataFrame:
     """Typed rows that can carry a host version: a host id and a scrape date."""
     return typed.where(F.col("host_id").isNotNull() & F.col("scraped_date").isNotNull()).select(
-        "host_id", "scraped_date", *HOST_ATTRIBUTES
+        "host_id", "scraped_date", *HOST_ATTRIBUTES, *more
     )
 
 
-def property_rows(typed: DataFrame) -> DataFrame:
+def property_rows(typed: DataFrame, *more: str) -> DataFrame:
     """Typed rows that can carry a property version: a scrape date."""
     return typed.where(F.col("scraped_date").isNotNull()).select(
-        "listing_id", "scraped_date", *PROPERTY_ATTRIBUTES
+        "listing_id", "scraped_date", *PROPERTY_ATTRIBUTES, *more
     )
 
 
@@ -85,21 +85,16 @@ def neighbourhood_snapshot(typed: DataFrame) -> DataFrame:
     return hist.select(*NEIGHBOURHOOD_COLUMNS)
 
 
-def host_batch_update(history: DataFrame | None, applied_typed: DataFrame, batch_typed: DataFrame) -> DataFrame:
-    """Host history after one more batch; equal to a one-shot build over all applied rows."""
-    out = scd.apply_batch(
-        history, host_rows(applied_typed), host_rows(batch_typed), HOST_KEY, "scraped_date", HOST_ATTRIBUTES
-    )
-    return out.select(*HOST_COLUMNS)
-
+def departed_versions(history: DataFrame, key: str, scrapes: DataFrame) -> DataFrame:
+    """Open versions of keys that the newest month's scrapes no longer show, with the first scrape without them.
 
-def property_batch_update(history: DataFrame | None, applied_typed: DataFrame, batch_typed: DataFrame) -> DataFrame:
-    """Property history after one more batch; equal to a one-shot build."""
-    out = scd.apply_batch(
-        history, property_rows(applied_typed), property_rows(batch_typed),
-        PROPERTY_KEY, "scraped_date", PROPERTY_ATTRIBUTES,
-    )
-    return out.select(*PROPERTY_COLUMNS)
+    ``scrapes`` has the ``first_scrape`` of each ``month``.  Returns the key,
+    ``valid_from`` and ``gone_on``.
+    """
+    # As many rows as there are months.
+    gone = scrapes.withColumn("gone_on", F.lead("first_scrape").over(Window.orderBy("month"))).where(F.col("gone_on").isNotNull())
+    still_open = history.where(F.col("valid_to").isNull()).withColumn("month", month_start("valid_from"))
+    return still_open.join(gone, "month").select(key, "valid_from", "gone_on")
 
 
 def snapshot_merge_month(typed: DataFrame, month: str = "2020-12-01") -> DataFrame:

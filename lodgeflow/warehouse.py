@@ -1,5 +1,5 @@
-"""Warehouse builds: full refresh, month-by-month backfill and landing-order
-history rebuilds.
+"""Warehouse builds: full refresh, and tables kept current as months are
+delivered, late or corrected.
 
 Every table is written as Parquet and read back before the next step uses
 it, which cuts the lineage and lets a failed step be retried from its inputs.
@@ -10,17 +10,18 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.functions import file_month
+from lodgeflow.functions import file_month, month_start
+from lodgeflow.operators.keyed_history import KeyedHistory
 from lodgeflow.plans import history as hist
 from lodgeflow.plans import listing as lst
 from lodgeflow.plans import lookups as lk
 from lodgeflow.plans import marts as mt
-from lodgeflow.plans.schemas import text_schema
+from lodgeflow.plans.schemas import RAW_LISTING_COLUMNS, text_schema
 from lodgeflow.sources.filesystem import _fs, list_files
 from lodgeflow.sources.landed_files import (
     LOOKUP_FILES,
@@ -30,6 +31,7 @@ from lodgeflow.sources.landed_files import (
     read_bronze_listing,
     write_listing_files,
 )
+from lodgeflow.sources.parts import PartedTable
 
 BRONZE_LISTING_TABLE = "listing"
 PUBLISHED_DIR = "published"
@@ -180,44 +182,66 @@ def file_order(raw: DataFrame, by: str = "landed_at") -> list[str]:
     return [r["source_file"] for r in per_file.orderBy("__at", "__month", "source_file").collect()]
 
 
-def apply_files_in_order(
-    spark: SparkSession,
-    raw: DataFrame,
-    files: list[str],
-    state_dir: str,
-    after_batch: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None,
-    with_property: bool = True,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Apply files one batch at a time, bringing host and property history up to
-    date after each and writing both under ``batch=<k>``.
-
-    ``with_property=False`` keeps only the host history.  Hosts and listings
-    touched by rows dated before versions already held are
-    rebuilt from every row applied so far, so the history after batch k equals
-    a one-shot build over the first k files.  Returns the final histories.
+class ListingTables:
+    """Typed listing rows and the host and property histories under ``folder``, kept current file by file.
+
+    A delivery types its own files only.  Delivering a file again replaces its
+    rows everywhere: versions that only the old ones gave are gone.  Batches
+    are numbered upwards; running one again gives the same tables.
     """
-    host = prop = None
-    applied_files: list[str] = []
-    for k, name in enumerate(files):
-        if name not in applied_files:
-            applied_files.append(name)
-        applied = lst.typed_listing(raw.where(F.col("source_file").isin(applied_files)), with_hashes=True)
-        batch = lst.typed_listing(raw.where(F.col("source_file") == name), with_hashes=True)
-        host = _write(hist.host_batch_update(host, applied, batch), os.path.join(state_dir, "host", f"batch={k}"))
-        if with_property:
-            prop = _write(
-                hist.property_batch_update(prop, applied, batch), os.path.join(state_dir, "property", f"batch={k}")
-            )
-        if after_batch is not None:
-            after_batch(k, applied, host, prop)
-    return host, prop
+
+    def __init__(self, spark: SparkSession, folder: str, with_property: bool = True):
+        raw = spark.createDataFrame([], text_schema([*RAW_LISTING_COLUMNS, "source_file"]))
+        schema = lst.typed_listing(raw, with_hashes=True).schema
+        self.typed = PartedTable(spark, os.path.join(folder, "typed"), schema, "source_file")
+        self.host = KeyedHistory(spark, os.path.join(folder, "host"), schema, hist.HOST_KEY, "scraped_date", hist.HOST_ATTRIBUTES)
+        self.property = with_property and KeyedHistory(
+            spark, os.path.join(folder, "property"), schema, hist.PROPERTY_KEY, "scraped_date", hist.PROPERTY_ATTRIBUTES
+        )
+
+    def deliver(self, batch: int, files: Sequence[str], raw: DataFrame) -> None:
+        """Take in the raw rows of ``files`` in place of what these held before."""
+        mine = F.col("source_file").isin(list(files))
+        self.typed.write(batch, lst.typed_listing(raw.where(mine), with_hashes=True), files)
+        typed = self.typed.read(batch).where(mine)
+        self.host.deliver(batch, files, hist.host_rows(typed, "source_file"))
+        if self.property:
+            self.property.deliver(batch, files, hist.property_rows(typed, "source_file"))
+
+    def host_history(self, batch: int | None = None) -> DataFrame:
+        return self.host.read(batch).select(*hist.HOST_COLUMNS)
+
+    def property_history(self, batch: int | None = None) -> DataFrame:
+        return self.property.read(batch).select(*hist.PROPERTY_COLUMNS)
+
+    def fact(self, batch: int | None = None) -> DataFrame:
+        return lst.silver_fact_listing(self.typed.read(batch))
+
+    def mart_rows(self, batch: int | None = None, with_host: bool = True) -> DataFrame:
+        """The fact with the attributes of its own dates; the histories hold a version for each of them."""
+        host = self.host_history(batch) if with_host else None
+        return mt.mart_rows_same_day(self.fact(batch), self.property_history(batch), host)
+
+    def close_departed(self, batch: int) -> None:
+        """End the open versions of hosts and listings that the newest month's scrapes no longer show.
+
+        They end with the first scrape in a later month than their own.  Only
+        the buckets that hold such versions are written again.
+        """
+        month = month_start("valid_from").alias("month")
+        scrapes = self.property.read(batch - 1).groupBy(month).agg(F.min("valid_from").alias("first_scrape"))
+        for history, key in ((self.host, "host_id"), (self.property, "listing_id")):
+            departed = hist.departed_versions(history.read(batch - 1), key, scrapes)
+            history.update(batch, departed, [key, "valid_from"], {"valid_to": F.col("gone_on")})
 
 
 def late_month_rebuild(spark: SparkSession, raw: DataFrame, state_dir: str) -> DataFrame:
     """Host history after applying the files in landing order (the October
-    file lands after November's), rebuilding hosts touched by late rows."""
-    host, _ = apply_files_in_order(spark, raw, file_order(raw), state_dir, with_property=False)
-    return hist.host_snapshot(lst.typed_listing(raw, with_hashes=True)) if host is None else host
+    file lands after November's); late rows take their proper place."""
+    tables = ListingTables(spark, state_dir, with_property=False)
+    for batch, name in enumerate(file_order(raw)):
+        tables.deliver(batch, [name], raw)
+    return tables.host_history()
 
 
 def backfill_months(
@@ -237,28 +261,16 @@ def backfill_months(
     after the last month.
     """
     in_range = raw.where(file_month("source_file").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    files = _files_by_month(in_range)
-    schedule: list[str] = []
-    for name in files:
-        schedule.append(name)
-        if name in rerun:
-            schedule.append(name)
+    schedule = [name for name in _files_by_month(in_range) for _ in range(1 + (name in rerun))]
     dim = lk.gold_dim_suburb(lk.silver_lga_suburb(lookups["lga_suburbs"]), lk.silver_lga_code(lookups["lga_codes"]))
-
-    def refresh_marts(k: int, applied: DataFrame, host: DataFrame, prop: DataFrame) -> None:
-        fact = _write(lst.silver_fact_listing(applied), os.path.join(state_dir, "fact", f"batch={k}"))
-        # The histories hold a version for every applied (key, scrape date), so
-        # the point-in-time joins are equi-joins; the joined rows feed all
-        # three marts and are written once.
-        rows = _write(mt.mart_rows_same_day(fact, prop, host), os.path.join(state_dir, "mart_rows", f"batch={k}"))
-        _write(mt.mart_listing_neighbourhood(rows), os.path.join(state_dir, "mart_listing_neighbourhood", f"batch={k}"))
-        _write(mt.mart_property_type(rows), os.path.join(state_dir, "mart_property_type", f"batch={k}"))
-        _write(mt.mart_host_neighbourhood(rows, dim), os.path.join(state_dir, "mart_host_neighbourhood", f"batch={k}"))
-
-    host, _ = apply_files_in_order(spark, in_range, schedule, state_dir, after_batch=refresh_marts)
-    if host is None:
-        return hist.host_snapshot(lst.typed_listing(in_range, with_hashes=True))
-    return host
+    tables = ListingTables(spark, state_dir)
+    for batch, name in enumerate(schedule):
+        tables.deliver(batch, [name], in_range)
+        rows = _write(tables.mart_rows(batch), os.path.join(state_dir, "mart_rows", f"batch={batch}"))
+        _write(mt.mart_listing_neighbourhood(rows), os.path.join(state_dir, "mart_listing_neighbourhood", f"batch={batch}"))
+        _write(mt.mart_property_type(rows), os.path.join(state_dir, "mart_property_type", f"batch={batch}"))
+        _write(mt.mart_host_neighbourhood(rows, dim), os.path.join(state_dir, "mart_host_neighbourhood", f"batch={batch}"))
+    return tables.host_history()
 
 
 def _files_by_month(raw: DataFrame) -> list[str]:

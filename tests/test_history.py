@@ -72,23 +72,6 @@ def test_timestamp_merge_ignores_older_rows(spark):
     ]
 
 
-def test_batches_in_landing_order_equal_one_shot_build(typed_small):
-    files = [r[0] for r in typed_small.groupBy("source_file").agg(F.min("landed_at").alias("t"))
-             .orderBy("t").collect()]
-    # Apply the two latest files first to force late rows, then replay one.
-    order = files[-2:] + files[:-2] + [files[3]]
-    host = None
-    applied: list[str] = []
-    for name in order:
-        applied = applied + [name] if name not in applied else applied
-        all_rows = typed_small.where(F.col("source_file").isin(applied))
-        batch = typed_small.where(F.col("source_file") == name)
-        # Each update reads the previous history several times; cut the lineage.
-        host = hist.host_batch_update(host, all_rows, batch).checkpoint(eager=True)
-    want = hist.host_snapshot(typed_small)
-    assert rows_of(host, want.columns) == rows_of(want, want.columns)
-
-
 def test_snapshot_merge_month_loses_late_rows(typed_small):
     merged = hist.snapshot_merge_month(typed_small, "2020-12-01")
     assert scd.check_history(merged, hist.HOST_KEY) == (0, 0)

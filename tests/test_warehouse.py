@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from lodgeflow.functions import file_month
 from lodgeflow.plans import history as hist
 from lodgeflow.plans import listing as lst
 from lodgeflow.plans import marts as mt
+from lodgeflow.plans.schemas import RAW_LISTING_COLUMNS, text_schema
 from lodgeflow.sources.tables import read_table
 from tests import worked_example as ex
 from tests.compare import normalise
@@ -83,6 +85,59 @@ def test_backfill_with_a_rerun_month_equals_one_shot(spark, sf0001):
     assert normalise(mart.collect()) == normalise(one_shot.select(*mart.columns).collect())
 
 
+def same_history(got, want):
+    cols = [c for c in want.columns if c != "scd_id"]
+    assert normalise(got.select(*cols).collect()) == normalise(want.select(*cols).collect())
+
+
+def files_under(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(folder) for f in names}
+
+
+def test_a_corrected_file_leaves_no_trace_of_its_old_rows(spark):
+    names = ["05_2020.csv", "06_2020.csv", "07_2020.csv"]
+    rows = [{**listing_row(str(i), f"2020-{m}-10", host_id=str(i % 5)), "source_file": n} for n, m in zip(names, ("05", "06", "07")) for i in range(20)]
+    # A late row, and a host and a listing that only June shows.
+    rows += [{**listing_row("3", "2020-05-20", host_id="3"), "source_file": names[1]}, {**listing_row("77", "2020-06-11", host_id="9"), "source_file": names[1]}]
+    schema = text_schema([*RAW_LISTING_COLUMNS, "source_file"])
+    raw = spark.createDataFrame([[r.get(c) for c in schema.fieldNames()] for r in rows], schema)
+    tables = wh.ListingTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for batch, name in enumerate([names[2], names[0], names[1]]):
+        tables.deliver(batch, [name], raw)
+    same_history(tables.host_history(), hist.host_snapshot(lst.typed_listing(raw, with_hashes=True)))
+    corrected = raw.where("source_file = '06_2020.csv' AND listing_id < '15' AND scraped_date = '2020-06-10'")
+    left = lst.typed_listing(raw.where("source_file != '06_2020.csv'").union(corrected), with_hashes=True)
+    for batch in (3, 4, 4):
+        tables.deliver(batch, [names[1]], corrected)
+        same_history(tables.host_history(), hist.host_snapshot(left))
+        same_history(tables.property_history(), hist.property_snapshot(left))
+        assert normalise(tables.fact().collect()) == normalise(lst.silver_fact_listing(left).collect())
+    # Earlier states stay readable, and a file that is withdrawn whole leaves nothing.
+    same_history(tables.host_history(2), hist.host_snapshot(lst.typed_listing(raw, with_hashes=True)))
+    tables.deliver(5, [names[1]], corrected.where("false"))
+    same_history(tables.host_history(), hist.host_snapshot(left.where("source_file != '06_2020.csv'")))
+
+
+def test_closing_departed_versions_rewrites_their_buckets_only(spark):
+    rows = [{**listing_row(str(i), f"2020-{m}-10", host_id=str(i)), "source_file": f"{m}_2020.csv"} for m in ("05", "06", "08") for i in range(40) if i != 7 or m == "05"]
+    schema = text_schema([*RAW_LISTING_COLUMNS, "source_file"])
+    raw = spark.createDataFrame([[r.get(c) for c in schema.fieldNames()] for r in rows], schema)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = wh.ListingTables(spark, folder)
+    tables.deliver(0, ["05_2020.csv", "06_2020.csv", "08_2020.csv"], raw)
+    before, held = tables.host_history().collect(), files_under(folder)
+    tables.close_departed(1)
+    assert held.items() <= files_under(folder).items()
+    assert len(set(tables.host.history.holders().values())) == 2 and list(tables.host.history.holders().values()).count(1) == 1
+    after = {(r.host_id, r.valid_from): r for r in tables.host_history().collect()}
+    for r in before:
+        closed = r.host_id == 7
+        assert after[r.host_id, r.valid_from].valid_to == (dt.date(2020, 6, 10) if closed else r.valid_to)
+    assert len(after) == len(before)
+    tables.close_departed(2)
+    assert {(r.host_id, r.valid_from): r for r in tables.host_history().collect()} == after
+
+
 def test_late_month_rebuild_equals_one_shot(spark, sf0001):
     got = jobs.late_month_rebuild(spark, sf0001)
     want = jobs.host_history(spark, sf0001)
