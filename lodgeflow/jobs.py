@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow import warehouse as wh
 from lodgeflow.operators import history as scd
@@ -286,6 +287,19 @@ def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def close_departed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host and property versions after those of hosts and listings no longer scraped were ended."""
+    raw = raw_listing(spark, tables_dir)
+    tables = wh.ListingTables(spark, new_run_dir(spark, "close_departed_history"))
+    tables.deliver(0, wh.file_order(raw), raw)
+    tables.close_departed(1)
+    host, prop = (
+        history.select(F.lit(name).alias("history"), F.col(key).alias("entity_id"), "valid_from", "valid_to")
+        for name, key, history in (("host", "host_id", tables.host_history()), ("property", "listing_id", tables.property_history()))
+    )
+    return host.union(prop)
+
+
 def host_snapshot_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aw.host_snapshot_as_written(raw_listing(spark, tables_dir))
 

@@ -743,9 +743,16 @@ SELECT *, md5(concat_ws('|', coalesce(property_id, ''), CAST(scraped_date AS VAR
   scraped_date AS updated_at, scraped_date AS valid_from, CAST(NULL AS DATE) AS valid_to
 FROM rows"""
 
+CLOSE_DEPARTED_HISTORY_SQL = f"""WITH host AS ({HOST_SNAPSHOT_SQL}), property AS ({PROPERTY_SNAPSHOT_SQL}),
+versions AS (SELECT 'host' AS history, host_id AS entity_id, valid_from, valid_to FROM host
+    UNION ALL SELECT 'property', listing_id, valid_from, valid_to FROM property)
+SELECT history, entity_id, valid_from, coalesce(valid_to, (SELECT min(p.valid_from) FROM property p
+    WHERE date_trunc('month', p.valid_from) > date_trunc('month', v.valid_from))) AS valid_to FROM versions v"""
+
 # Query name -> reference SQL.  Jobs whose final table equals another job's
 # (the streamed, backfilled and rebuilt histories, the streamed mart) share it.
 REFERENCE_SQL = {
+    "close_departed_history": CLOSE_DEPARTED_HISTORY_SQL,
     "typed_listing": TYPED_LISTING_SQL,
     "listing_column_medians": LISTING_COLUMN_MEDIANS_SQL,
     "silver_fact_listing": SILVER_FACT_LISTING_SQL,
