@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import functools
 import json
+import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from lodgeflow.llm.words import text_pieces
 
@@ -30,6 +32,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # Words whose tokens an encoder remembers; later words are encoded each time.
 REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 64
 
 # Texts whose tokens a task holds at once.
 TEXTS_AT_ONCE = 256
@@ -69,6 +72,21 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return longest
 
 
+@functools.cache
+def newer_characters() -> tuple[regex.Pattern, regex.Pattern, dict[str, str]]:
+    """Characters on which Unicode tables of different ages disagree: those of no class, capitals, and their lower case.
+
+    Patterns, Python and the tokenizers library each come with tables of their
+    own.  For characters that Python's do not know yet, the library is asked.
+    """
+    unknown = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
+    newer = " ".join(regex.findall(r"\P{Cn}", unknown))
+    lower = {c: small for c, small in zip(newer[::2], normalizers.Lowercase().normalize_str(newer)[::2]) if c != small}
+    classes = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}\s]"), "removed")
+    classless = "".join(piece for piece, _ in classes.pre_tokenize_str(newer))
+    return *(regex.compile(f"[{regex.escape(c)}]" if c else "(?!)") for c in (classless, "".join(lower))), lower
+
+
 class Vocabulary:
     """A BPE vocabulary with its merge ranks, text rules and lookahead."""
 
@@ -93,6 +111,13 @@ class Vocabulary:
         self.blanks = any(r["type"] == "Replace" for r in rules) and bool(self.word.search(" \n\t\u3000"))
         self.marks = regex.compile("(" + "|".join(regex.escape(t) for t in self.special) + ")") if self.special else None
         self.symbols = byte_characters()
+        self.classless, self.capitals, self.small = newer_characters()
+
+    def words(self, text: str) -> list[str]:
+        """The words of normalized text."""
+        if text.isascii() or not self.classless.search(text):
+            return self.word.findall(text)
+        return [text[slice(*found.span())] for found in self.word.finditer(self.classless.sub("¤", text))]
 
     def normalized(self, text: str) -> str:
         if self.composes:
@@ -100,7 +125,9 @@ class Vocabulary:
         if self.blanks:
             text = regex.sub(r"\s+", " ", text)
         # Letters are lowered one by one: a capital sigma ends no word here.
-        return text.replace("Σ", "σ").lower() if self.lowers else text
+        if self.lowers:
+            text = text.replace("Σ", "σ").lower()
+        return self.capitals.sub(lambda found: self.small[found[0]], text) if self.lowers and not text.isascii() else text
 
 
 def _parts(rule: dict | None, of: str) -> list[dict]:
@@ -124,7 +151,7 @@ class Encoder:
 
     def encode(self, text: str | None) -> Iterator[bytes]:
         """The packed ids of a text, a bounded piece at a time; nothing for null and empty texts."""
-        known, encoded, find = self.known, self._word, self.vocab.word.findall
+        known, encoded, find = self.known, self._word, self.vocab.words
         for part in self._between_marks(text or ""):
             if isinstance(part, int):
                 yield part.to_bytes(4, "little")
@@ -144,7 +171,7 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         ids = self.vocab.ids
         packed = np.array([ids[t] for t in stream_tokens(word.encode("utf-8"), self.vocab)], dtype="<u4").tobytes()
-        if len(self.known) < REMEMBERED_WORDS:
+        if len(word) <= REMEMBERED_CHARS and len(self.known) < REMEMBERED_WORDS:
             self.known[word] = packed
         return packed
 

@@ -62,6 +62,21 @@ def test_tokens_equal_the_tokenizers_library(spark, file):
     assert [r.t.n_tokens for r in rows] == [0, 0, len(reference.encode("plain text").ids)] and rows[0].t.decoded == ""
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_character_gives_the_tokens_of_the_tokenizers_library(file):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    reference = Tokenizer.from_file(path)
+    reference.no_truncation()
+    reference.no_padding()
+    encoder = Encoder(vocabulary(path))
+    texts = [f"a{chr(c)}b{chr(c)}1 {chr(c)}" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    wrong = [
+        text for text, want in zip(texts, reference.encode_batch(texts, add_special_tokens=False))
+        if np.frombuffer(b"".join(encoder.encode(text)), "<u4").tolist() != want.ids
+    ]
+    assert not wrong
+
+
 def plain_fingerprint(text):
     found = (text or "").encode().lower().split()
     shingles = [b" ".join(found[i: i + 3]) for i in range(max(1, len(found) - 2))] if found else []
