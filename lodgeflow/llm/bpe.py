@@ -73,18 +73,18 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
 
 
 @functools.cache
-def newer_characters() -> tuple[regex.Pattern, regex.Pattern, dict[str, str]]:
-    """Characters on which Unicode tables of different ages disagree: those of no class, capitals, and their lower case.
+def newer_characters() -> tuple[dict[int, str], dict[int, str]]:
+    """Characters on which Unicode tables of different ages disagree: capitals with their lower case, and those of no class.
 
     Patterns, Python and the tokenizers library each come with tables of their
     own.  For characters that Python's do not know yet, the library is asked.
+    Those of no class come with a sign that patterns know as such.
     """
     unknown = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
     newer = " ".join(regex.findall(r"\P{Cn}", unknown))
-    lower = {c: small for c, small in zip(newer[::2], normalizers.Lowercase().normalize_str(newer)[::2]) if c != small}
+    small = {ord(c): low for c, low in zip(newer[::2], normalizers.Lowercase().normalize_str(newer)[::2]) if c != low}
     classes = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}\s]"), "removed")
-    classless = "".join(piece for piece, _ in classes.pre_tokenize_str(newer))
-    return *(regex.compile(f"[{regex.escape(c)}]" if c else "(?!)") for c in (classless, "".join(lower))), lower
+    return small, {ord(c): "¤" for piece, _ in classes.pre_tokenize_str(newer) for c in piece}
 
 
 class Vocabulary:
@@ -111,13 +111,15 @@ class Vocabulary:
         self.blanks = any(r["type"] == "Replace" for r in rules) and bool(self.word.search(" \n\t\u3000"))
         self.marks = regex.compile("(" + "|".join(regex.escape(t) for t in self.special) + ")") if self.special else None
         self.symbols = byte_characters()
-        self.classless, self.capitals, self.small = newer_characters()
+        self.small, self.classless = newer_characters()
+        self.newer = frozenset(map(chr, self.small | self.classless))
 
     def words(self, text: str) -> list[str]:
         """The words of normalized text."""
-        if text.isascii() or not self.classless.search(text):
+        if text.isascii() or self.newer.isdisjoint(text):
             return self.word.findall(text)
-        return [text[slice(*found.span())] for found in self.word.finditer(self.classless.sub("¤", text))]
+        text = text.translate(self.small) if self.lowers else text
+        return [text[slice(*found.span())] for found in self.word.finditer(text.translate(self.classless))]
 
     def normalized(self, text: str) -> str:
         if self.composes:
@@ -125,9 +127,7 @@ class Vocabulary:
         if self.blanks:
             text = regex.sub(r"\s+", " ", text)
         # Letters are lowered one by one: a capital sigma ends no word here.
-        if self.lowers:
-            text = text.replace("Σ", "σ").lower()
-        return self.capitals.sub(lambda found: self.small[found[0]], text) if self.lowers and not text.isascii() else text
+        return text.replace("Σ", "σ").lower() if self.lowers else text
 
 
 def _parts(rule: dict | None, of: str) -> list[dict]:
