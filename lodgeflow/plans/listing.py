@@ -24,7 +24,7 @@ from lodgeflow.functions import (
     title_label,
 )
 from lodgeflow.operators.stats import column_medians, statistics_row
-from lodgeflow.plans.schemas import FACT_MEASURES, RAW_LISTING_COLUMNS, REVIEW_SCORES
+from lodgeflow.plans.schemas import FACT_MEASURES, REVIEW_SCORES
 
 
 def typed_listing(raw: DataFrame, with_hashes: bool = False) -> DataFrame:

@@ -123,7 +123,7 @@ def build_models(
     put("history", "neighbourhood_snapshot", hist.neighbourhood_snapshot(typed))
     put("gold", "gold_fact_listing", lst.gold_fact_listing(fact).hint("rebalance", "month"), partition_by="month")
     dim = put("gold", "gold_dim_suburb", lk.gold_dim_suburb(suburbs, codes))
-    rows = _write(mt.mart_rows(fact, prop, host), os.path.join(out_dir, "steps", "mart_rows"))
+    rows = _write(mt.mart_rows_same_day(fact, prop, host), os.path.join(out_dir, "steps", "mart_rows"))
     put("mart", "mart_listing_neighbourhood", mt.mart_listing_neighbourhood(rows))
     put("mart", "mart_property_type", mt.mart_property_type(rows))
     put("mart", "mart_host_neighbourhood", mt.mart_host_neighbourhood(rows, dim))
