@@ -13,6 +13,16 @@ def lookup_join(df: DataFrame, dim: DataFrame, condition: Column | str | Sequenc
     return df.join(dim, condition, how)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row with the columns of its group; null keys match each other.
+
+    ``groups`` has other columns than ``rows`` beside the keys.
+    """
+    named = groups.withColumnsRenamed({k: f"__group_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"__group_{k}")) for k in keys]
+    return rows.join(named, same).drop(*[f"__group_{k}" for k in keys])
+
+
 def point_in_time_join(
     fact: DataFrame,
     history: DataFrame,
