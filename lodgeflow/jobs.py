@@ -23,6 +23,7 @@ from lodgeflow.plans import as_written as aw
 from lodgeflow.plans import history as hist
 from lodgeflow.plans import listing as lst
 from lodgeflow.plans import lookups as lk
+from lodgeflow.plans import market as mk
 from lodgeflow.plans import marts as mt
 from lodgeflow.plans import reports as rp
 from lodgeflow.sources import catalog as ct
@@ -443,6 +444,37 @@ def listing_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.listing_churn_by_month(typed(spark, tables_dir))
 
 
+def host_revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of each area's monthly revenue that its largest hosts earn."""
+    by_host = mk.revenue_by_host(rows_for_marts(spark, tables_dir, with_host=False))
+    return mk.host_revenue_concentration(_kept(by_host, "revenue_by_host"))
+
+
+def matched_listing_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chained price index per area over listings present in consecutive months."""
+    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    changes = rp.listing_price_changes(lst.silver_fact_listing(t))
+    return mk.matched_listing_price_index(changes, hist.property_versions(t))
+
+
+def superhost_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median active price of superhosts against that of other hosts, per area and month."""
+    return mk.superhost_price_premium(_kept(mk.active_prices(rows_for_marts(spark, tables_dir)), "active_prices"))
+
+
+def housing_pressure_by_lga(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entire homes let per resident and their revenue against the long-term rent."""
+    return mk.housing_pressure_by_lga(
+        rows_for_marts(spark, tables_dir, with_host=False), lga_census_profile(spark, tables_dir)
+    )
+
+
+def hosts_over_month_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different hosts and listings per area over 3, 6 and 12 months, from stored monthly summaries."""
+    presence = mk.monthly_presence(rows_for_marts(spark, tables_dir, with_host=False))
+    return mk.hosts_over_month_spans(_kept(presence, "monthly_presence"))
+
+
 def audit_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls and repeats in the keys the warehouse declares unique."""
     return audit_keys([
@@ -460,6 +492,22 @@ def landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- named tables
+def listing_star(typed_rows: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables made from listing rows: the fact and its two histories."""
+    return {
+        "g_fact_listing": lst.gold_fact_listing(lst.silver_fact_listing(typed_rows)),
+        "g_dim_host": hist.host_snapshot(typed_rows),
+        "g_dim_property": hist.property_snapshot(typed_rows),
+    }
+
+
+def publish_mart_sources(raw: DataFrame, suburb_dimension: DataFrame, database: str = "gold") -> None:
+    """Publish, from these raw listing rows, the gold tables that the mart views read."""
+    t = _kept(lst.typed_listing(raw, with_hashes=True), "typed_listing")
+    for name, rows in (listing_star(t) | {"g_dim_suburb": suburb_dimension}).items():
+        ct.materialize_table(rows, database, name)
+
+
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the raw tables as ``bronze`` and the star schema as ``gold`` tables.
 
@@ -474,9 +522,7 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("bronze", "census_g02_nsw_lga"): read_table(spark, tables_dir, CENSUS_G02_TABLE),
         ("bronze", "nsw_lga_code"): read_table(spark, tables_dir, LGA_CODES_TABLE),
         ("bronze", "nsw_lga_suburb"): read_table(spark, tables_dir, LGA_SUBURBS_TABLE),
-        ("gold", "g_fact_listing"): lst.gold_fact_listing(lst.silver_fact_listing(t)),
-        ("gold", "g_dim_host"): hist.host_snapshot(t),
-        ("gold", "g_dim_property"): hist.property_snapshot(t),
+        **{("gold", name): rows for name, rows in listing_star(t).items()},
         ("gold", "g_dim_lga"): codes(spark, tables_dir),
         ("gold", "g_dim_suburb"): dim_suburb(spark, tables_dir),
         ("gold", "g_census_g01"): census_counts(spark, tables_dir),

@@ -751,6 +751,70 @@ SELECT history, entity_id, valid_from, coalesce(valid_to, (SELECT min(p.valid_fr
 
 # Query name -> reference SQL.  Jobs whose final table equals another job's
 # (the streamed, backfilled and rebuilt histories, the streamed mart) share it.
+HOST_REVENUE_CONCENTRATION_SQL = _with(*MART_BASE) + """, per_host AS (
+  SELECT listing_neighbourhood, month, host_id, CAST(sum(price * (30 - availability_30)) AS DOUBLE) AS revenue
+  FROM pit WHERE host_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY listing_neighbourhood, month ORDER BY revenue DESC) AS place,
+    count(*) OVER (PARTITION BY listing_neighbourhood, month) AS n
+  FROM per_host
+)
+SELECT listing_neighbourhood, month, count(*) AS hosts, sum(revenue) AS estimated_revenue,
+  CAST(ceil(count(*) / 100) AS BIGINT) AS top_1pct_hosts,
+  CASE WHEN sum(revenue) > 0 THEN 100 * sum(revenue) FILTER (WHERE place <= ceil(n / 100)) / sum(revenue) END AS top_1pct_share,
+  CASE WHEN sum(revenue) > 0 THEN 100 * sum(revenue) FILTER (WHERE place <= 10) / sum(revenue) END AS top_10_share
+FROM ranked GROUP BY listing_neighbourhood, month"""
+
+MATCHED_LISTING_PRICE_INDEX_SQL = _with(*HISTORIES) + """, monthly AS (
+  SELECT listing_id, CAST(date_trunc('month', scraped_date) AS DATE) AS month, avg(price) AS price
+  FROM fact WHERE scraped_date IS NOT NULL AND listing_id IS NOT NULL GROUP BY 1, 2
+),
+areas AS (
+  SELECT listing_id, CAST(date_trunc('month', valid_from) AS DATE) AS month,
+    arg_max(listing_neighbourhood, valid_from) AS listing_neighbourhood
+  FROM property_snapshot GROUP BY 1, 2
+),
+relatives AS (
+  SELECT a.listing_neighbourhood, m.month, count(*) AS matched_listings, exp(avg(ln(m.price / p.price))) AS price_relative
+  FROM monthly m
+  JOIN monthly p ON p.listing_id = m.listing_id AND p.month = m.month - INTERVAL 1 MONTH
+  JOIN areas a ON a.listing_id = m.listing_id AND a.month = m.month
+  WHERE m.price > 0 AND p.price > 0 GROUP BY 1, 2
+)
+SELECT *, 100 * product(price_relative) OVER (PARTITION BY listing_neighbourhood ORDER BY month) AS price_index
+FROM relatives"""
+
+SUPERHOST_PRICE_PREMIUM_SQL = _with(*MART_BASE) + """, sides AS (
+  SELECT listing_neighbourhood, month, count(*) FILTER (WHERE host_is_superhost) AS superhost_rows,
+    count(*) FILTER (WHERE host_is_superhost IS NOT TRUE) AS other_rows,
+    median(price) FILTER (WHERE host_is_superhost) AS median_price_superhost,
+    median(price) FILTER (WHERE host_is_superhost IS NOT TRUE) AS median_price_other
+  FROM pit WHERE has_availability GROUP BY listing_neighbourhood, month
+)
+SELECT *, 100 * (median_price_superhost - median_price_other) / nullif(median_price_other, 0) AS premium_pct FROM sides"""
+
+HOUSING_PRESSURE_BY_LGA_SQL = LGA_CENSUS_PROFILE_SQL.replace("SELECT c.lga_code, c.lga_name,", ", profile AS (SELECT c.lga_code, c.lga_name,", 1).replace(
+    "WITH ", _with(*MART_BASE).rstrip() + ",\n", 1
+) + """)
+SELECT p.lga_code, p.lga_name, r.month, count(DISTINCT r.listing_id) AS entire_homes, p.total_persons_total AS residents,
+  1000.0 * count(DISTINCT r.listing_id) / nullif(p.total_persons_total, 0) AS entire_homes_per_1000_residents,
+  avg((30 - r.availability_30) * r.price) AS avg_monthly_revenue,
+  p.median_rent_weekly * 52 / 12 AS monthly_rent,
+  avg((30 - r.availability_30) * r.price) / nullif(p.median_rent_weekly * 52 / 12, 0) AS revenue_to_rent_ratio
+FROM pit r JOIN profile p ON p.lga_name = r.listing_neighbourhood
+WHERE r.has_availability AND r.room_type = 'Entire home/apt'
+GROUP BY p.lga_code, p.lga_name, r.month, p.total_persons_total, p.median_rent_weekly"""
+
+# Exact counts; the job's are estimates.
+HOSTS_OVER_MONTH_SPANS_SQL = _with(*MART_BASE) + """, ends AS (
+  SELECT DISTINCT listing_neighbourhood, month, span_months FROM pit, (VALUES (3), (6), (12)) spans(span_months)
+)
+SELECT e.listing_neighbourhood, e.month, e.span_months, count(DISTINCT r.host_id) AS hosts, count(DISTINCT r.listing_id) AS listings
+FROM ends e JOIN pit r ON r.listing_neighbourhood IS NOT DISTINCT FROM e.listing_neighbourhood
+  AND r.month <= e.month AND r.month > e.month - to_months(e.span_months)
+GROUP BY e.listing_neighbourhood, e.month, e.span_months"""
+
 REFERENCE_SQL = {
     "close_departed_history": CLOSE_DEPARTED_HISTORY_SQL,
     "typed_listing": TYPED_LISTING_SQL,
@@ -810,6 +874,10 @@ REFERENCE_SQL = {
     "audit_unique_key": AUDIT_UNIQUE_KEY_SQL,
     "commercial_host_share": COMMERCIAL_HOST_SHARE_SQL,
     "listing_churn_by_month": LISTING_CHURN_BY_MONTH_SQL,
+    "host_revenue_concentration": HOST_REVENUE_CONCENTRATION_SQL,
+    "matched_listing_price_index": MATCHED_LISTING_PRICE_INDEX_SQL,
+    "superhost_price_premium": SUPERHOST_PRICE_PREMIUM_SQL,
+    "housing_pressure_by_lga": HOUSING_PRESSURE_BY_LGA_SQL,
     "landing_file_summary": LANDING_FILE_SUMMARY_SQL,
     "validate_listing_rows": VALIDATE_LISTING_ROWS_SQL,
     "fanout_join_size": FANOUT_JOIN_SIZE_SQL,

@@ -6,8 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lodgeflow import jobs
 from lodgeflow.operators.joins import update_from
+from lodgeflow.plans.mart_views import publish_mart_views
+from lodgeflow.plans.reference_sql import REFERENCE_SQL
 from lodgeflow.sources import catalog
+from tests.compare import assert_same, duck
 
 
 def test_raw_tables_and_publishing(spark):
@@ -32,3 +36,14 @@ def test_update_from_overwrites_matched_rows_only(spark):
     out = update_from(target, source, ["host_id", "scraped_date"], {"valid_to": F.add_months("next_date", 1)})
     got = sorted((r.host_id, r.scraped_date, r.valid_to) for r in out.collect())
     assert got == [(1, d(2020, 5, 1), d(2020, 7, 1)), (1, d(2020, 6, 1), None), (2, d(2020, 5, 1), None)]
+
+
+def test_mart_views_follow_their_tables_in_other_sessions(spark, sf0001):
+    raw, suburbs = jobs.raw_listing(spark, sf0001), jobs.dim_suburb(spark, sf0001)
+    jobs.publish_mart_sources(raw.limit(0), suburbs, "gold_test")
+    views = publish_mart_views(spark, "gold_test")
+    assert [spark.newSession().table(v).count() for v in views] == [0, 0, 0]
+    jobs.publish_mart_sources(raw, suburbs, "gold_test")
+    con = duck(sf0001)
+    for view, mart in zip(views, ("mart_listing_neighbourhood", "mart_property_type", "mart_host_neighbourhood")):
+        assert_same(spark.newSession().table(view), con, REFERENCE_SQL[mart])
