@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -236,6 +238,43 @@ def test_main_text_leaves_page_furniture(spark):
     assert got == ["", "", "a b", "<p", main_text(page)]
 
 
+@pytest.mark.parametrize("article", [
+    "<div class='lead'>A short lead.</div><p>{story}</p>",
+    "<p>{story}</p><div>A last word</div>",
+    "<header><h1>Head</h1></header><div class='text'><p>{story}</p></div>",
+    "<p>{story}</p><section id='related-work'><h2>Related work</h2><p>{story}</p></section>",
+    "<p>{story}</p><section id='discussion'><p>{story}</p></section><ul><li><a href='/'>A source</a></li></ul>",
+])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>"])
+def test_main_text_keeps_the_whole_article(article, around):
+    story = "A long story, told in full. " * 20
+    article = article.format(story=story)
+    furniture = "<div class='related'><a href='/'>More</a></div><aside>Aside.</aside><div class='comment-list'><p>Nice, very nice.</p></div>"
+    page = f"<body><nav><a href='/'>Home</a></nav>{around.format(article + furniture)}<div class='ad'>Buy.</div></body>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", article).split())
+
+
+def test_main_text_of_a_page_that_marks_no_article():
+    story = "A long story, told in full. " * 20
+    page = (
+        f"<body><div><a href='/'>Home</a> <a href='/b'>Blog</a></div><h1>Head</h1><div id='c'><div>A lead</div><p>{story}</p>"
+        f"<p>{story}</p><div>The end</div></div><div>Some company</div></body>"
+    )
+    assert main_text(page) == f"Head A lead {story}{story}The end"
+
+
+def test_short_article_beside_a_long_footer():
+    page = f"<body><article><h1>Head</h1><p>Short.</p></article><footer>{'Rights, reserved. ' * 20}</footer></body>"
+    assert main_text(page) == "Head Short."
+
+
+@pytest.mark.parametrize("part", ["<div>", "<a b=\"", "<a '\">", "<p><td>", "</b></div>", "<script ", "<nav>x", "<!-- ", "<ul><li>x", "<", "<div id='a b'>x."])
+def test_hostile_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("opened, closed", [
     ("<div class='no-sidebar'>", "</div>"), ("<div id='content-with-sidebar'>", "</div>"), ("<form action='/'>", "</form>"),
     ("<form><div class='no-sidebar'>", "</div></form>"),
