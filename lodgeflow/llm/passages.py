@@ -197,9 +197,12 @@ def _holders(parts: int):
         seed, doc, at = map(np.concatenate, zip(*held))
         del held
         columns = holder_matches(seed, doc, at)
+        # Neighbouring matches of one document pack into few bytes.
+        order = np.lexsort((columns[2], columns[0]))
+        part = (_mixed(columns[0].astype(np.uint64)) % np.uint64(parts)).astype(np.int32)[order]
         rows = [
             (i, *(planes(column[r]) for column in columns[:4]), columns[4][r].tobytes())
-            for i, r in _by_part((_mixed(columns[0].astype(np.uint64)) % np.uint64(parts)).astype(np.int32), parts)
+            for i, r in ((i, order[r]) for i, r in _by_part(part, parts))
         ]
         if rows:
             types = [pa.int32(), *[pa.binary()] * 5]
