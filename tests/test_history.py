@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow import jobs
 from lodgeflow.operators import history as scd
+from lodgeflow.operators.keyed_history import KeyedHistory
 from lodgeflow.plans import history as hist
 from lodgeflow.plans import listing as lst
 from tests.compare import normalise
@@ -20,6 +22,18 @@ def rows_of(df, cols):
     return normalise(df.select(*cols).collect())
 
 
+def test_a_delivery_deals_the_versions_of_a_history_once(spark):
+    columns = "source_file string, host_id int, scraped_date date, name string"
+    rows = spark.createDataFrame([("a", 1, D(2020, 5, 1), "x"), ("a", 1, D(2020, 6, 1), "y")], columns)
+    history = KeyedHistory(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), rows.schema, ["host_id"], "scraped_date", ["name"])
+    plan = history._built(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    history.deliver(0, ["a"], rows)
+    assert rows_of(history.read(), ["valid_from", "valid_to", "scd_id"]) == rows_of(
+        scd.build_history(rows, ["host_id"], "scraped_date", ["name"]), ["valid_from", "valid_to", "scd_id"]
+    )
+
+
 @pytest.fixture(scope="module")
 def typed_small(spark, sf0001):
     return lst.typed_listing(jobs.raw_listing(spark, sf0001), with_hashes=True).cache()
