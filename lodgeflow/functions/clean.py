@@ -44,11 +44,14 @@ def present(col: Column | str) -> Column:
 def parse_whole_number(col: Column | str, data_type: str = "bigint") -> Column:
     """Whole number text ('12', ' 12.0 ') to an integral type; anything else is NULL.
 
-    One anchored regular expression both validates the text and extracts the
-    digits; text that does not match extracts as '' and casts to NULL.
+    Text that a number prints as is that number.  For all else one anchored
+    regular expression both validates the text and extracts the digits; text
+    that does not match extracts as '' and casts to NULL.
     """
-    digits = F.regexp_extract(_c(col), WHOLE_NUMBER_EXTRACT, 1)
-    return F.nullif(digits, F.lit("")).try_cast(data_type)
+    c = _c(col)
+    plain = c.try_cast(data_type)
+    digits = F.regexp_extract(c, WHOLE_NUMBER_EXTRACT, 1)
+    return F.when(plain.cast("string") == c, plain).otherwise(F.nullif(digits, F.lit("")).try_cast(data_type))
 
 
 def parse_decimal(col: Column | str) -> Column:

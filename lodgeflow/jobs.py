@@ -10,6 +10,7 @@ what they read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from lodgeflow.plans import lookups as lk
 from lodgeflow.plans import market as mk
 from lodgeflow.plans import marts as mt
 from lodgeflow.plans import reports as rp
+from lodgeflow.plans.schemas import REVIEW_SCORES
 from lodgeflow.sources import catalog as ct
 from lodgeflow.sources.storage import new_run_dir, write_and_reread
 from lodgeflow.sources.tables import (
@@ -86,15 +88,22 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
     return write_and_reread(df, new_run_dir(df.sparkSession, name))
 
 
-def rows_for_marts(spark: SparkSession, tables_dir: str, with_host: bool = True) -> DataFrame:
+def rows_for_marts(
+    spark: SparkSession, tables_dir: str, with_host: bool = True, measures: Sequence[str] = mt.KPI_MEASURES
+) -> DataFrame:
     """Dated fact rows with point-in-time property (and host) attributes.
 
     Fact and histories come from the same typed rows, so the point-in-time
-    joins reduce to equi-joins on (key, scrape date).
+    joins reduce to equi-joins on (key, scrape date).  Only columns that the
+    rows or the choice of versions need are typed and stored.
     """
-    t = _kept(typed(spark, tables_dir, with_hashes=True), "typed_listing")
+    used = dict.fromkeys([
+        "listing_id", "scrape_id", "host_id", "scraped_date", *hist.PROPERTY_ATTRIBUTES,
+        *(hist.HOST_ATTRIBUTES if with_host else ()), "price", *measures,
+    ])
+    t = _kept(typed(spark, tables_dir, with_hashes=True).select(*used), "typed_listing")
     host = _kept(hist.host_versions(t), "host_versions") if with_host else None
-    return mt.mart_rows_same_day(lst.silver_fact_listing(t), _kept(hist.property_versions(t), "property_versions"), host)
+    return mt.mart_rows_same_day(lst.silver_fact_listing(t, measures), _kept(hist.property_versions(t), "property_versions"), host)
 
 
 def host_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +436,7 @@ def top_neighbourhoods_by_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def review_scores_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.review_scores_by_neighbourhood(rows_for_marts(spark, tables_dir, with_host=False))
+    return rp.review_scores_by_neighbourhood(rows_for_marts(spark, tables_dir, with_host=False, measures=REVIEW_SCORES))
 
 
 def occupancy_rate_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:

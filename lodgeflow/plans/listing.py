@@ -6,6 +6,8 @@ the histories and every report start from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,9 +68,9 @@ def typed_listing(raw: DataFrame, with_hashes: bool = False) -> DataFrame:
     return raw.select(*cols, *passthrough)
 
 
-def listing_column_medians(typed: DataFrame) -> DataFrame:
-    """One row: the exact median of each of the nine fact measures over all rows."""
-    return column_medians(typed, FACT_MEASURES, prefix="median_")
+def listing_column_medians(typed: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
+    """One row: the exact median of each of the nine fact measures, or of those named, over all rows."""
+    return column_medians(typed, measures, prefix="median_")
 
 
 def approx_listing_column_medians(typed: DataFrame, buckets_per_unit: int = 100) -> DataFrame:
@@ -116,15 +118,16 @@ FACT_COLUMNS = (
 ) + FACT_MEASURES
 
 
-def silver_fact_listing(typed: DataFrame) -> DataFrame:
+def silver_fact_listing(typed: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
     """The listing fact: one row per typed row with a non-zero price.
 
     Medians are taken over *all* typed rows before the price filter, so a
     dropped row still moves the fill values; price itself is never filled.
     The one-row statistics are fetched once and enter the plan as literals.
+    ``measures`` leaves out those that a report doesn't use.
     """
-    medians = statistics_row(listing_column_medians(typed))
-    filled = [m for m in FACT_MEASURES if m != "price"]
+    filled = [m for m in measures if m != "price"]
+    medians = statistics_row(listing_column_medians(typed, filled))
     fact = typed.where(F.col("price").isNotNull() & (F.col("price") != 0))
     return fact.select(
         "listing_id",

@@ -19,6 +19,9 @@ from lodgeflow.plans.lookups import PASSTHROUGH_AREAS
 PROPERTY_FACT_ATTRIBUTES = ("listing_neighbourhood", "property_type", "room_type", "accommodates", "has_availability")
 HOST_FACT_ATTRIBUTES = ("host_name", "host_is_superhost", "host_neighbourhood")
 
+# The fact's measures that the monthly KPIs and revenue reports use.
+KPI_MEASURES = ("price", "availability_30", "review_scores_rating")
+
 # Nights in the availability window; stays are nights not available.
 WINDOW_NIGHTS = 30
 

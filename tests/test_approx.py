@@ -51,3 +51,9 @@ def test_column_medians_do_not_depend_on_the_split(spark, sf001):
     kept = typed.select(*FACT_MEASURES).persist()
     assert len({approx_listing_column_medians(kept.repartition(n)).first() for n in (1, 3, 40)}) == 1
     kept.unpersist()
+
+
+def test_marts_store_only_the_measures_they_use(spark, sf0001):
+    rows = jobs.rows_for_marts(spark, sf0001)
+    assert {"price", "availability_30", "review_scores_rating"} <= set(rows.columns)
+    assert not {"number_of_reviews", "review_scores_value"} & set(rows.columns)
