@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Texts that mean "no value" once trimmed, besides NULL and the empty string.
 MISSING_TOKENS = ("NaN", "NA", "N/A", "null")
 
+# A missing cell: blanks around nothing or one of these texts.
+MISSING_PATTERN = rf"^ *+({'|'.join(MISSING_TOKENS)})? *+\z"
 # A whole number, optionally written with a trailing ".0", ".00", ..., with
 # optional surrounding blanks; group 1 is the signed integer part.
 WHOLE_NUMBER_EXTRACT = r"^ *([+-]?[0-9]+)(?:\.0+)? *\z"
@@ -32,7 +34,7 @@ def _c(col: Column | str) -> Column:
 
 def is_missing(col: Column | str) -> Column:
     """True when a raw cell is NULL, blank, or one of MISSING_TOKENS after trimming."""
-    return F.coalesce(F.trim(_c(col)).isin("", *MISSING_TOKENS), F.lit(True))
+    return F.coalesce(_c(col).rlike(MISSING_PATTERN), F.lit(True))
 
 
 def present(col: Column | str) -> Column:
@@ -44,14 +46,12 @@ def present(col: Column | str) -> Column:
 def parse_whole_number(col: Column | str, data_type: str = "bigint") -> Column:
     """Whole number text ('12', ' 12.0 ') to an integral type; anything else is NULL.
 
-    Text that a number prints as is that number.  For all else one anchored
-    regular expression both validates the text and extracts the digits; text
-    that does not match extracts as '' and casts to NULL.
+    One anchored regular expression both validates the text and extracts the
+    digits; text that does not match extracts as '' and casts to NULL.  Only
+    digits are cast, as a failing cast costs many times a working one.
     """
-    c = _c(col)
-    plain = c.try_cast(data_type)
-    digits = F.regexp_extract(c, WHOLE_NUMBER_EXTRACT, 1)
-    return F.when(plain.cast("string") == c, plain).otherwise(F.nullif(digits, F.lit("")).try_cast(data_type))
+    digits = F.regexp_extract(_c(col), WHOLE_NUMBER_EXTRACT, 1)
+    return F.nullif(digits, F.lit("")).try_cast(data_type)
 
 
 def parse_decimal(col: Column | str) -> Column:

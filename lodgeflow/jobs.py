@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import warehouse as wh
+from lodgeflow.functions import month_start
 from lodgeflow.operators import history as scd
 from lodgeflow.operators.audit import audit_keys
 from lodgeflow.operators.audit import landing_file_summary as file_summary
@@ -93,17 +94,21 @@ def rows_for_marts(
 ) -> DataFrame:
     """Dated fact rows with point-in-time property (and host) attributes.
 
-    Fact and histories come from the same typed rows, so the point-in-time
-    joins reduce to equi-joins on (key, scrape date).  Only columns that the
-    rows or the choice of versions need are typed and stored.
+    Fact and histories come from the same typed rows, so the version valid on
+    a row's date is that date's own.  Only columns that the rows or the choice
+    of versions need are typed, and hashes only where the label says 'Unknown':
+    elsewhere equal labels have equal hashes, which then decide nothing.
     """
-    used = dict.fromkeys([
-        "listing_id", "scrape_id", "host_id", "scraped_date", *hist.PROPERTY_ATTRIBUTES,
-        *(hist.HOST_ATTRIBUTES if with_host else ()), "price", *measures,
-    ])
-    t = _kept(typed(spark, tables_dir, with_hashes=True).select(*used), "typed_listing")
-    host = _kept(hist.host_versions(t), "host_versions") if with_host else None
-    return mt.mart_rows_same_day(lst.silver_fact_listing(t, measures), _kept(hist.property_versions(t), "property_versions"), host)
+    t = typed(spark, tables_dir, with_hashes=True)
+    t = t.withColumn("property_id", F.when(F.col("property_type") == "Unknown", F.col("property_id")))
+    t = t.withColumn("host_hash", F.when(F.col("host_name") == "Unknown", F.col("host_hash")))
+    attributes = mt.PROPERTY_FACT_ATTRIBUTES
+    rows = mt.with_day_version(t, "listing_id", hist.PROPERTY_ATTRIBUTES)
+    if with_host:
+        attributes += mt.HOST_FACT_ATTRIBUTES
+        rows = mt.with_day_version(rows, "host_id", hist.HOST_ATTRIBUTES)
+    fact = lst.silver_fact_listing(rows, measures, attributes)
+    return fact.where(F.col("scraped_date").isNotNull()).withColumn("month", month_start("scraped_date"))
 
 
 def host_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

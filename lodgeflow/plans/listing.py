@@ -28,6 +28,9 @@ from lodgeflow.functions import (
 from lodgeflow.operators.stats import column_medians, statistics_row
 from lodgeflow.plans.schemas import FACT_MEASURES, REVIEW_SCORES
 
+# Measures with a fraction, read in one step.
+DECIMAL_MEASURES = ("accommodates", "price", *REVIEW_SCORES)
+
 
 def typed_listing(raw: DataFrame, with_hashes: bool = False) -> DataFrame:
     """One typed row per raw listing row, repeats kept.
@@ -38,8 +41,13 @@ def typed_listing(raw: DataFrame, with_hashes: bool = False) -> DataFrame:
     'Unknown' and neighbourhood names are title-cased.  ``with_hashes`` adds
     ``host_hash`` and ``property_id``, the MD5 of the raw host name and
     property type, which the histories carry.
+
+    The decimals are read as one array: with an expression for each, the code
+    that Spark generates for a row gets too long for the JVM to compile.
     """
     c = F.col
+    parsed = raw.withColumn("__decimals", F.transform(F.array(*DECIMAL_MEASURES), parse_decimal))
+    decimals = {m: c("__decimals")[i].alias(m) for i, m in enumerate(DECIMAL_MEASURES)}
     cols = [
         parse_whole_number("listing_id").alias("listing_id"),
         parse_whole_number("scrape_id").alias("scrape_id"),
@@ -52,20 +60,20 @@ def typed_listing(raw: DataFrame, with_hashes: bool = False) -> DataFrame:
         title_label("listing_neighbourhood").alias("listing_neighbourhood"),
         label_or_default("property_type").alias("property_type"),
         label_or_default("room_type").alias("room_type"),
-        parse_decimal("accommodates").alias("accommodates"),
-        parse_decimal("price").alias("price"),
+        decimals["accommodates"],
+        decimals["price"],
         parse_flag("has_availability").alias("has_availability"),
         parse_whole_number("availability_30").alias("availability_30"),
         parse_whole_number("number_of_reviews").alias("number_of_reviews"),
     ]
-    cols += [parse_decimal(s).alias(s) for s in REVIEW_SCORES]
+    cols += [decimals[s] for s in REVIEW_SCORES]
     passthrough = [c(x) for x in ("source_file", "landed_at") if x in raw.columns]
     if with_hashes:
         passthrough += [
             md5_or_null("host_name").alias("host_hash"),
             md5_or_null("property_type").alias("property_id"),
         ]
-    return raw.select(*cols, *passthrough)
+    return parsed.select(*cols, *passthrough)
 
 
 def listing_column_medians(typed: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
@@ -118,13 +126,16 @@ FACT_COLUMNS = (
 ) + FACT_MEASURES
 
 
-def silver_fact_listing(typed: DataFrame, measures: Sequence[str] = FACT_MEASURES) -> DataFrame:
+def silver_fact_listing(
+    typed: DataFrame, measures: Sequence[str] = FACT_MEASURES, more: Sequence[str] = ()
+) -> DataFrame:
     """The listing fact: one row per typed row with a non-zero price.
 
     Medians are taken over *all* typed rows before the price filter, so a
     dropped row still moves the fill values; price itself is never filled.
     The one-row statistics are fetched once and enter the plan as literals.
-    ``measures`` leaves out those that a report doesn't use.
+    ``measures`` leaves out those that a report doesn't use; ``more`` names
+    other columns to keep as they are.
     """
     filled = [m for m in measures if m != "price"]
     medians = statistics_row(listing_column_medians(typed, filled))
@@ -139,6 +150,7 @@ def silver_fact_listing(typed: DataFrame, measures: Sequence[str] = FACT_MEASURE
             F.coalesce(F.col(m).cast("double"), F.lit(medians[f"median_{m}"]).cast("double")).alias(m)
             for m in filled
         ],
+        *more,
     )
 
 

@@ -75,6 +75,20 @@ def mart_rows_same_day(fact: DataFrame, property_versions: DataFrame, host_versi
     return rows.withColumn("month", month_start("scraped_date"))
 
 
+def with_day_version(typed: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Typed rows with ``attributes`` as the key's version of their own scrape date has them.
+
+    The version is the one that the histories keep: the least row of that key
+    and date by ``attributes`` in order.  One shuffle brings a key's rows of a
+    date together, so neither rows nor versions have to be stored or joined.
+    Rows without a key have no version.
+    """
+    day = Window.partitionBy(key, "scraped_date")
+    version = F.when(F.col(key).isNotNull(), F.min(F.struct(*attributes)).over(day))
+    others = [c for c in typed.columns if c not in attributes]
+    return typed.withColumn("__version", version).select(*others, *[F.col("__version")[a].alias(a) for a in attributes])
+
+
 def stays() -> Column:
     return F.lit(WINDOW_NIGHTS) - F.col("availability_30")
 
