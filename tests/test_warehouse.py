@@ -36,6 +36,13 @@ def land_example(spark, root):
     return landing, lookups
 
 
+def test_refresh_keeps_only_the_tables_that_it_publishes(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    warehouse = os.path.join(root, "warehouse")
+    wh.refresh_warehouse(spark, *land_example(spark, root), warehouse)
+    assert sorted(os.listdir(wh.current_build(spark, warehouse))) == ["gold", "history", "mart", "silver"]
+
+
 def test_refresh_publishes_only_complete_builds(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, lookups = land_example(spark, root)
