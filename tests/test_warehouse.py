@@ -150,3 +150,18 @@ def test_late_month_rebuild_equals_one_shot(spark, sf0001):
     want = jobs.host_history(spark, sf0001)
     cols = [c for c in want.columns if c != "scd_id"]
     assert normalise(got.select(*cols).collect()) == normalise(want.select(*cols).collect())
+
+
+def test_stored_rows_leave_out_hashes_that_labels_give(spark):
+    names = ["Ann", "Unknown", "NaN", None]
+    rows = [{**listing_row(str(i), "2020-05-10", host_id=str(i)), "host_name": n, "property_type": n, "source_file": "05_2020.csv"} for i, n in enumerate(names)]
+    schema = text_schema([*RAW_LISTING_COLUMNS, "source_file"])
+    raw = spark.createDataFrame([[r.get(c) for c in schema.fieldNames()] for r in rows], schema)
+    tables = wh.ListingTables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    tables.deliver(0, ["05_2020.csv"], raw)
+    for stored in (tables.typed.read(), tables.host.versions.read(), tables.host.history.read()):
+        assert {r.host_id: r.host_hash is None for r in stored.collect()} == {0: True, 1: False, 2: False, 3: True}
+    typed = lst.typed_listing(raw, with_hashes=True)
+    hashes = {r.host_id: r.host_hash for r in typed.collect()}
+    assert {r.host_id: r.host_hash for r in tables.host_history().collect()} == hashes
+    assert {r.listing_id: r.property_id for r in tables.property_history().collect()} == hashes
