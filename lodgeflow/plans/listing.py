@@ -160,8 +160,12 @@ def gold_fact_listing(fact: DataFrame) -> DataFrame:
 
 
 def distinct_listing_scrapes(raw: DataFrame) -> DataFrame:
-    """One copy of each distinct raw line; rows differing in any column are kept."""
-    return raw.distinct()
+    """One copy of each distinct raw line; rows differing in any column are kept.
+
+    Equal lines are brought together first.  Few lines repeat, so looking for
+    repeats before the shuffle would hold, and spill, nearly all of a task's lines.
+    """
+    return raw.repartition(*raw.columns).distinct()
 
 
 def late_scrape_rows(raw: DataFrame) -> DataFrame:
