@@ -38,26 +38,28 @@ def landing_file_summary(raw: DataFrame) -> DataFrame:
     """Per landed file: landing time, month, rows, distinct and repeated rows,
     listings, rows dated in another month or with no valid date, date range,
     and its arrival rank."""
-    scraped = parse_iso_date("scraped_date")
-    fm = file_month("source_file")
-    distinct_per_file = raw.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    per_file = raw.groupBy("source_file").agg(
+    fm, scraped, lines = file_month("source_file"), F.col("scraped"), F.col("lines")
+    # Equal lines have equal digests, which are a fraction of their size.  A timestamp's text keeps all its digits.
+    text = F.to_json(F.array(*[F.col(c).cast("string") for c in raw.columns]))
+    distinct = raw.select(
+        "source_file", "listing_id", "landed_at", parse_iso_date("scraped_date").alias("scraped"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    ).groupBy("source_file", "listing_id", "landed_at", "scraped", "digest").agg(F.count(F.lit(1)).alias("lines"))
+    per_file = distinct.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
-        F.first(fm).alias("file_month"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.sum("lines").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.countDistinct("listing_id").alias("listing_count"),
-        F.count(F.when(scraped.isNotNull() & ~month_start(scraped).eqNullSafe(fm), F.lit(1))).alias("off_month_rows"),
-        F.count(F.when(scraped.isNull(), F.lit(1))).alias("bad_date_rows"),
+        F.sum(F.when(scraped.isNotNull() & ~month_start(scraped).eqNullSafe(fm), lines).otherwise(0)).alias("off_month_rows"),
+        F.sum(F.when(scraped.isNull(), lines).otherwise(0)).alias("bad_date_rows"),
         F.min(scraped).alias("min_scraped_date"),
         F.max(scraped).alias("max_scraped_date"),
-    )
-    joined = per_file.join(distinct_per_file, "source_file", "left")
+    ).withColumn("file_month", fm)
     # One row per landed file: the ranking window is bounded by the number of files.
     w = Window.orderBy(F.col("landed_at"), F.col("file_month"), F.col("source_file"))
-    return joined.select(
-        "source_file", "landed_at", "file_month", "row_count",
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        (F.col("row_count") - F.coalesce(F.col("distinct_rows"), F.lit(0))).cast("bigint").alias("repeated_rows"),
+    return per_file.select(
+        "source_file", "landed_at", "file_month", "row_count", "distinct_rows",
+        (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
         "listing_count", "off_month_rows", "bad_date_rows", "min_scraped_date", "max_scraped_date",
         F.row_number().over(w).cast("int").alias("arrival_rank"),
     )
