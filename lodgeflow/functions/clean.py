@@ -26,6 +26,8 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # One character that is neither a letter nor a digit (captured).
 NON_ALNUM_PATTERN = r"([^\p{L}\p{N}])"
+# Nothing but unaccented letters, digits and blanks.
+PLAIN_WORDS_PATTERN = r"^[A-Za-z0-9 ]*+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -87,10 +89,13 @@ def title_case(col: Column | str) -> Column:
     Spark's ``initcap`` starts words only after a blank ('Ku-ring-gai'), so a
     blank is first inserted after every non-alphanumeric character, ``initcap``
     is applied, and exactly those inserted blanks are removed again.  All three
-    steps are code-generated string expressions.
+    steps are code-generated string expressions.  Most names have blanks between
+    plain words, for which ``initcap`` alone gives the same in half the time.
     """
-    spaced = F.regexp_replace(F.lower(_c(col)), NON_ALNUM_PATTERN, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), NON_ALNUM_PATTERN + " ", "$1")
+    c = _c(col)
+    spaced = F.regexp_replace(F.lower(c), NON_ALNUM_PATTERN, "$1 ")
+    titled = F.regexp_replace(F.initcap(spaced), NON_ALNUM_PATTERN + " ", "$1")
+    return F.when(c.rlike(PLAIN_WORDS_PATTERN), F.initcap(c)).otherwise(titled)
 
 
 def label_or_default(col: Column | str, default: str = "Unknown") -> Column:

@@ -93,6 +93,14 @@ def stays() -> Column:
     return F.lit(WINDOW_NIGHTS) - F.col("availability_30")
 
 
+def _with_middle_price(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``__middle``: the price of the row that reaches half of its group's active prices, else NULL."""
+    prices = Window.partitionBy(*group, "__of_price")
+    n = F.when(F.col("__price").isNotNull(), F.col("__active")).otherwise(0)
+    upto, half = F.sum(n).over(prices.orderBy("__price")), F.ceil(F.sum(n).over(prices) / 2)
+    return counts.withColumn("__middle", F.when((upto - n < half) & (half <= upto), F.col("__price")))
+
+
 def monthly_kpis(
     rows: DataFrame,
     keys: Sequence[str],
@@ -104,26 +112,45 @@ def monthly_kpis(
     Counts are rows, repeats included; prices, rating, stays and revenue are
     over active rows; hosts over all rows.  The percentage changes compare a
     group's count with its latest earlier month present.  ``median`` is
-    "exact" (value-count maps per group) or "approx" (mergeable quantile
-    sketches with relative rank error 1e-4).
+    "exact" (a map of each group's prices and their counts) or "approx" (the
+    price at the middle place, found without holding a group's prices).
+
+    Rows are first summed for each host and counted for each price of a group.
+    Both are plain sums, combined before the shuffle, so that neither hosts nor
+    prices are told apart among sorted rows.
     """
     active = F.col("has_availability") == F.lit(True)
-    active_price = F.when(active, F.col("price"))
-    median_expr = (
-        F.median(active_price) if median == "exact" else F.percentile_approx(active_price, 0.5, 10000)
+    group, rating = (*keys, "month"), F.when(active, F.col("review_scores_rating"))
+    # Each row comes once for its host and once for its price, which takes the sums as it has fewer values.
+    of_price = F.col("__of_price")
+    twice = rows.withColumn("__of_price", F.explode(F.array(F.lit(True), F.lit(False))))
+    host = F.when(~of_price, F.col("host_id")).alias("__host")
+    parts = twice.groupBy(*group, "__of_price", host, F.when(of_price & active, F.col("price")).alias("__price")).agg(
+        F.max(F.when(~of_price, F.col("host_is_superhost"))).alias("__superhost"),
+        F.count(F.when(of_price, F.lit(1))).alias("__rows"),
+        F.count(F.when(of_price & active, F.lit(1))).alias("__active"),
+        F.sum(F.when(of_price, rating)).alias("__rating"),
+        F.count(F.when(of_price, rating)).alias("__rated"),
+        F.sum(F.when(of_price & active, stays())).alias("__stays"),
+        F.sum(F.when(of_price & active, stays() * F.col("price"))).alias("__revenue"),
     )
-    agg = rows.groupBy(*keys, "month").agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count(F.when(active, F.lit(1))).alias("__active"),
-        F.min(active_price).alias(price_names[0]),
-        F.max(active_price).alias(price_names[1]),
-        median_expr.cast("double").alias(price_names[2]),
-        F.avg(active_price).alias(price_names[3]),
-        F.countDistinct("host_id").alias("number_of_distinct_hosts"),
-        F.countDistinct(F.when(F.col("host_is_superhost") == F.lit(True), F.col("host_id"))).alias("__superhosts"),
-        F.avg(F.when(active, F.col("review_scores_rating"))).alias("avg_review_score_rating"),
-        F.coalesce(F.sum(F.when(active, stays())), F.lit(0.0)).cast("double").alias("total_number_of_stays"),
-        F.sum(F.when(active, stays() * F.col("price"))).alias("__revenue"),
+    if median == "exact":
+        middle = F.percentile("__price", 0.5, F.col("__active"))
+    else:
+        parts, middle = _with_middle_price(parts, group), F.max("__middle")
+    price = F.col("__price")
+    agg = parts.groupBy(*group).agg(
+        F.sum("__rows").alias("__rows"),
+        F.sum("__active").alias("__active"),
+        F.min(price).alias(price_names[0]),
+        F.max(price).alias(price_names[1]),
+        middle.cast("double").alias(price_names[2]),
+        safe_ratio(F.sum(price * F.col("__active")), F.sum(F.when(price.isNotNull(), F.col("__active")))).alias(price_names[3]),
+        F.count("__host").alias("number_of_distinct_hosts"),
+        F.count(F.when(F.col("__superhost"), F.col("__host"))).alias("__superhosts"),
+        safe_ratio(F.sum("__rating"), F.sum("__rated")).alias("avg_review_score_rating"),
+        F.coalesce(F.sum("__stays"), F.lit(0.0)).cast("double").alias("total_number_of_stays"),
+        F.sum("__revenue").alias("__revenue"),
     )
     w = Window.partitionBy(*keys).orderBy("month")
     inactive = F.col("__rows") - F.col("__active")
