@@ -41,3 +41,18 @@ def test_rows_are_shuffled_once_for_each_history(spark, sf0001):
     for with_host, shuffles in ((False, 1), (True, 2)):
         plan = jobs.rows_for_marts(spark, sf0001, with_host)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == shuffles and "Join" not in plan
+
+
+def test_kpis_copy_no_rows_for_distinct_counts(spark, sf0001):
+    rows = jobs.rows_for_marts(spark, sf0001)
+    for median in ("exact", "approx"):
+        plan = mt.mart_listing_neighbourhood(rows, median)._jdf.queryExecution().executedPlan().toString()
+        assert "Expand" not in plan
+
+
+def test_stored_typed_rows_leave_out_known_hashes(spark):
+    kept = jobs._kept_typed(with_conflicts(spark))
+    assert kept.where("(host_name != 'Unknown' AND host_hash IS NOT NULL) OR (property_type != 'Unknown' AND property_id IS NOT NULL)").count() == 0
+    want = lst.typed_listing(with_conflicts(spark), with_hashes=True)
+    for build in (hist.host_snapshot, hist.property_snapshot):
+        assert normalise(build(kept).collect()) == normalise(build(want).collect())
