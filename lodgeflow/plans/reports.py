@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import month_label, month_start, pct_change, safe_ratio
@@ -40,14 +40,26 @@ def host_portfolio_by_month(rows: DataFrame) -> DataFrame:
 
 
 def listing_lifecycle(typed: DataFrame) -> DataFrame:
-    """Per listing: first and last scrape month, months present and months skipped."""
-    dated = typed.where(F.col("scraped_date").isNotNull()).withColumn("month", month_start("scraped_date"))
-    agg = dated.groupBy("listing_id").agg(
+    """Per listing: first and last scrape month, months present and months skipped.
+
+    A listing has few rows of a month, so counting distinct values before the
+    shuffle would hold nearly all of a task's rows, one copy for each count.
+    Here a listing's rows come together first; in order, each value counts once.
+    """
+    dated = typed.where(F.col("scraped_date").isNotNull())
+    rows = dated.select("listing_id", month_start("scraped_date").alias("month"), "host_id")
+
+    def first_of(value: str) -> Column:
+        before = F.lag(value).over(Window.partitionBy("listing_id").orderBy(value))
+        return F.col(value).isNotNull() & ~F.col(value).eqNullSafe(before)
+
+    marked = rows.withColumn("new_month", first_of("month")).withColumn("new_host", first_of("host_id"))
+    agg = marked.groupBy("listing_id").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.countDistinct("month").cast("int").alias("months_present"),
+        F.count_if("new_month").cast("int").alias("months_present"),
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("host_id").alias("host_count"),
+        F.count_if("new_host").alias("host_count"),
     )
     span = F.months_between("last_month", "first_month").cast("int") + 1
     return agg.select(
